@@ -339,8 +339,9 @@ def order_cost_margin(t: Tables) -> DataFrame:
     recipe_cost = (t.recipes.select(F.col("id").alias("recipe_id"))
                    .join(per_recipe, "recipe_id", "left")
                    .select("recipe_id", F.coalesce("rc", F.lit(0).cast("decimal(18,2)")).alias("rc")))
-    lines = t.order_items.select("order_id", "recipe_id", "quantity", "unit_price")
-    # Per (order, recipe, qty1) first, so the cost join sees each combination once.
+    lines = (t.order_items.select("order_id", "recipe_id", "quantity", "unit_price")
+             .join(t.bake_orders.select(F.col("id").alias("order_id")), "order_id", "left_semi"))
+    # Units per (order, recipe) first, so the cost join sees each combination once.
     revenue = lines.groupBy("order_id").agg(
         F.sum(zero_if_null("quantity", "int") * F.col("unit_price")).cast("decimal(18,2)")
         .alias("revenue"))
