@@ -76,3 +76,14 @@ def contains_ci(c: str | Column, term: str) -> Column:
     NULL text never matches.
     """
     return F.coalesce(F.instr(F.lower(col(c)), term.lower()) > 0, F.lit(False))
+
+
+def strip_ws(c: str | Column) -> Column:
+    """Text with leading and trailing white space (spaces, tabs, line breaks) removed."""
+    return F.regexp_replace(col(c), r"^\s+|\s+$", "")
+
+
+def norm_email(c: str | Column) -> Column:
+    """Email with surrounding white space removed and lower-cased; NULL when nothing is left."""
+    e = F.lower(strip_ws(c))
+    return F.when(F.length(e) > 0, e)

@@ -98,3 +98,26 @@ ACTIVE_STATUSES = ("pending", "confirmed", "in_production")
 # Credential-like columns that exports must never carry. The domain tables hold none today; the
 # list guards exports of wider extracts.
 CREDENTIAL_COLUMNS = frozenset({"password", "password_hash", "pin", "pin_hash", "api_token"})
+
+# Tables the business keeps that do not come with every extract. Jobs that use them take them
+# as DataFrame arguments; ``empty`` below gives a typed empty one.
+AUX_SCHEMAS: dict[str, T.StructType] = {
+    "expenses": _schema(("id", L), ("category", S), ("description", S), ("amount", MONEY),
+                        ("supplier_id", L), ("receipt_url", S), ("date", D), ("created", TS)),
+    "specials": _schema(("id", L), ("title", S), ("description", S), ("discount", S),
+                        ("valid_from", D), ("valid_until", D), ("active", B), ("created", TS)),
+    "campaigns": _schema(("id", L), ("name", S), ("audience", S), ("subject", S), ("message", S),
+                         ("status", S), ("sent_count", L), ("created", TS), ("sent_at", TS)),
+    "tools": _schema(("id", L), ("name", S), ("category", S), ("quantity", QTY), ("unit", S),
+                     ("location", S), ("notes", S), ("active", B), ("created", TS)),
+    "recipe_tools": _schema(("id", L), ("recipe_id", L), ("tool_id", L), ("notes", S)),
+    "purchase_orders": _schema(("id", L), ("supplier_id", L), ("status", S), ("total", MONEY),
+                               ("notes", S), ("ordered_date", D), ("received_date", D),
+                               ("created", TS)),
+    "po_items": _schema(("id", L), ("po_id", L), ("ingredient_id", L), ("quantity", QTY),
+                        ("unit_cost", COST)),
+}
+
+# Expense categories offered when an expense is logged.
+EXPENSE_CATEGORIES = ("Supplies", "Ingredients", "Equipment", "Packaging", "Marketing",
+                      "Utilities", "Rent", "Labor", "Insurance", "Other")

@@ -47,3 +47,10 @@ class Tables:
 
 def load_tables(spark: SparkSession, data_dir: str) -> Tables:
     return Tables(spark, data_dir)
+
+
+def empty(spark: SparkSession, name: str) -> DataFrame:
+    """A typed empty DataFrame for a domain or auxiliary table."""
+    from proofbox.sources.schemas import AUX_SCHEMAS
+    schema = SCHEMAS.get(name) or AUX_SCHEMAS[name]
+    return spark.createDataFrame([], schema)
