@@ -1,0 +1,186 @@
+"""Per-key event-time folds over a stream whose events arrive out of order.
+
+Several rules are folds over one key's events in event-time order: stock after each movement
+(floored at zero), punch pairing (accept a punch only when it differs from the previous one),
+login throttling (blocked events do not count). Their result for an event depends on every
+earlier event of its key, so an event that arrives late changes the results of the events after
+it.
+
+``ordered_fold`` runs such a fold with ``applyInPandasWithState`` keyed by the fold key:
+
+* The state of a key holds the fold state after its *final* events, the position ``(ts, id)`` of
+  the last final event, and the *pending* events: those within ``horizon`` of the newest event
+  time seen for the key. Pending events are kept sorted and are the only ones ever recomputed.
+* Each micro-batch merges the key's new events into its pending events (dropping ids already
+  pending), recomputes the fold over the pending events from the final state, and emits a row for
+  every pending event at or after the earliest new one. In-order arrival therefore emits each
+  event once; a late event re-emits the events after it with corrected values.
+* Pending events older than ``newest - horizon`` become final and are folded into the state.
+* An event at or before the key's last final position cannot be placed exactly any more: it is
+  emitted with status ``too_late`` (a repeated delivery of a final event also lands here, which
+  is the right outcome for a copy).
+
+Every emitted row carries the micro-batch id; the current result of an event is its row from the
+latest batch (``latest_rows``). The sink writes one folder per batch id and overwrites it when a
+batch is replayed after a failure, so output is exactly-once per batch, and the checkpoint keeps
+the state across restarts.
+
+The state never expires by time: stock and open shifts must survive quiet periods. The pending
+list is bounded by the horizon; a hot key keeps all of its events of the last ``horizon``.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupStateTimeout
+
+MICROS = 1_000_000
+# Events without a time sort after every timed event (as NULLS LAST does) through this stand-in
+# position; they never move a key's newest time, so they never make other events final.
+NULL_TS = 2 ** 62
+STATUS_PROVISIONAL, STATUS_FINAL, STATUS_TOO_LATE = "provisional", "final", "too_late"
+
+
+@dataclass(frozen=True)
+class Fold:
+    """A fold over one key's events.
+
+    ``payload`` names the input columns handed to ``run`` besides ``_ts`` (epoch microseconds)
+    and ``_id``. ``run(state, events)`` gets the fold state (a JSON-able dict, or None before
+    the key's first event) and the events sorted by ``(_ts, _id)``; it returns one output row per
+    event (a DataFrame with the ``outputs`` columns) and the state after the last event.
+    """
+    payload: tuple[str, ...]
+    outputs: tuple[tuple[str, str], ...]
+    run: Callable[[dict | None, pd.DataFrame], tuple[pd.DataFrame, dict]]
+
+
+_STATE = T.StructType([
+    T.StructField("fold_state", T.StringType()), T.StructField("final_ts", T.LongType()),
+    T.StructField("final_id", T.LongType()), T.StructField("newest_ts", T.LongType()),
+    T.StructField("pending", T.StringType())])
+
+
+def _output_schema(key_type: T.DataType, fold: Fold) -> T.StructType:
+    fields = [T.StructField("key", key_type), T.StructField("event_id", T.LongType()),
+              T.StructField("event_ts", T.LongType()), T.StructField("status", T.StringType())]
+    fields += [T.StructField(n, T.DataType.fromDDL(t) if hasattr(T.DataType, "fromDDL")
+                             else T._parse_datatype_string(t)) for n, t in fold.outputs]
+    return T.StructType(fields)
+
+
+def _empty_like(columns: list[str]) -> pd.DataFrame:
+    return pd.DataFrame({c: pd.Series(dtype=object) for c in columns})
+
+
+def _make_udf(fold: Fold, horizon_us: int):
+    cols = ["_ts", "_id", *fold.payload]
+    out_names = [n for n, _ in fold.outputs]
+
+    def fn(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        new = pd.concat(list(batches), ignore_index=True)[cols]
+        if state.exists:
+            fold_json, final_ts, final_id, newest_ts, pending_json = state.get
+            fstate = json.loads(fold_json) if fold_json is not None else None
+            pending = pd.DataFrame(json.loads(pending_json), columns=cols)
+        else:
+            fstate, final_ts, final_id, newest_ts = None, None, None, None
+            pending = _empty_like(cols)
+        if final_ts is not None:
+            late = (new["_ts"] < final_ts) | ((new["_ts"] == final_ts) & (new["_id"] <= final_id))
+        else:
+            late = pd.Series(False, index=new.index)
+        too_late = new[late]
+        fresh = new[~late].drop_duplicates("_id")
+        fresh = fresh[~fresh["_id"].isin(pending["_id"])]
+        parts = []
+        if len(fresh):
+            merged = (pd.concat([pending, fresh], ignore_index=True)
+                      .sort_values(["_ts", "_id"], kind="mergesort").reset_index(drop=True))
+            for c in ("_ts", "_id"):
+                merged[c] = merged[c].astype("int64")
+            out, _ = fold.run(fstate, merged)
+            timed = merged["_ts"][merged["_ts"] < NULL_TS]
+            newest = newest_ts
+            if len(timed):
+                newest = int(timed.max()) if newest_ts is None else max(int(newest_ts),
+                                                                         int(timed.max()))
+            cutoff = (newest - horizon_us) if newest is not None else -NULL_TS
+            is_final = (merged["_ts"] < cutoff).to_numpy()
+            first_new = int(np.flatnonzero(merged["_id"].isin(fresh["_id"]).to_numpy()).min())
+            emit = out.iloc[first_new:].copy()
+            emit["event_id"] = merged["_id"].iloc[first_new:].to_numpy()
+            emit["event_ts"] = merged["_ts"].iloc[first_new:].to_numpy()
+            emit["status"] = np.where(is_final[first_new:], STATUS_FINAL, STATUS_PROVISIONAL)
+            parts.append(emit)
+            n_final = int(is_final.sum())  # sorted by time, so the final events are a prefix
+            if n_final:
+                _, fstate = fold.run(fstate, merged.iloc[:n_final].reset_index(drop=True))
+                final_ts = int(merged["_ts"].iloc[n_final - 1])
+                final_id = int(merged["_id"].iloc[n_final - 1])
+            pending = merged.iloc[n_final:]
+            newest_ts = newest
+        if len(too_late):
+            tl = pd.DataFrame({n: [None] * len(too_late) for n in out_names})
+            tl["event_id"] = too_late["_id"].to_numpy()
+            tl["event_ts"] = too_late["_ts"].to_numpy()
+            tl["status"] = STATUS_TOO_LATE
+            parts.append(tl)
+        state.update((None if fstate is None else json.dumps(fstate), final_ts, final_id,
+                      newest_ts, json.dumps(pending.to_dict(orient="list"), default=_plain)))
+        if parts:
+            res = pd.concat(parts, ignore_index=True)
+            res.insert(0, "key", key[0])
+            yield res[["key", "event_id", "event_ts", "status", *out_names]]
+
+    return fn
+
+
+def _plain(v):
+    if isinstance(v, (np.integer,)):
+        return int(v)
+    if isinstance(v, (np.floating,)):
+        return float(v)
+    if isinstance(v, (np.bool_,)):
+        return bool(v)
+    return str(v)
+
+
+def ordered_fold(events: DataFrame, key: str, ts: str, event_id: str, fold: Fold,
+                 horizon_seconds: int) -> DataFrame:
+    """Run ``fold`` per ``key`` over a (streaming or static) DataFrame in ``(ts, event_id)`` order.
+
+    Returns rows ``key, event_id, event_ts (epoch micros), status`` plus the fold's outputs; see
+    the module notes for when an event is emitted more than once.
+    """
+    key_type = events.schema[key].dataType
+    prepared = events.select(F.col(key),
+                             F.coalesce(F.unix_micros(F.col(ts)), F.lit(NULL_TS)).alias("_ts"),
+                             F.col(event_id).cast("long").alias("_id"), *fold.payload)
+    return prepared.groupBy(key).applyInPandasWithState(
+        _make_udf(fold, int(horizon_seconds) * MICROS), _output_schema(key_type, fold), _STATE,
+        "append", GroupStateTimeout.NoTimeout)
+
+
+def event_time(micros: str = "event_ts"):
+    """The event time column back from epoch microseconds (NULL for events without a time)."""
+    c = F.col(micros)
+    return F.when(c == F.lit(NULL_TS), F.lit(None)).otherwise(F.timestamp_micros(c))
+
+
+def latest_rows(emitted: DataFrame, batch_col: str = "batch_id") -> DataFrame:
+    """The current row of every event: its row from the latest micro-batch that placed it, or its
+    ``too_late`` row when it was never placed (a late copy of a placed event does not replace
+    the placed row)."""
+    w = Window.partitionBy("event_id").orderBy(
+        (F.col("status") == STATUS_TOO_LATE).asc(), F.col(batch_col).desc())
+    return (emitted.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1)
+            .drop("_r"))
