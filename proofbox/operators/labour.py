@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from proofbox.functions.clock import Clock, day, midnight_of
+from proofbox.functions.clock import Clock, day, midnight_of, utc_date
 from proofbox.functions.columns import money
 from proofbox.functions.ranking import global_rank
 from proofbox.sources.tables import Tables
@@ -208,3 +208,68 @@ def rejected_punches(t: Tables) -> DataFrame:
     return rej.select("event_id", "employee_id", "action_type", "created_at",
                       F.when(F.col("action_type") == CLOCK_IN, "in_during_shift")
                       .otherwise("out_without_shift").alias("reason"))
+
+
+# ---------------------------------------------------------------------------------------------
+# Timesheet review
+# ---------------------------------------------------------------------------------------------
+
+APPROVE_SHIFT, APPROVE_EMPLOYEE, APPROVE_PERIOD, CORRECT = (
+    "approve_shift", "approve_employee", "approve_period", "correct")
+REVIEW_ACTION_SCHEMA = (
+    "seq long, action string, timesheet_id long, employee_id long, start date, end date, "
+    "clock_in timestamp, clock_out timestamp, break_mins int, notes string")
+
+
+def review_timesheets(t: Tables, actions: DataFrame) -> DataFrame:
+    """The timesheets after an ordered log of reviews.
+
+    ``approve_shift`` approves one shift by id (open or not). ``approve_employee`` and
+    ``approve_period`` approve the closed shifts clocked in on a day of ``[start, end]``, of one
+    employee or of everyone, judged on the shift as it stands at that point of the log. A
+    ``correct`` replaces clock-in, clock-out, break and notes and clears the approval. Per shift
+    the last applicable action decides the approval.
+
+    Period approvals are matched by an equi-join on the clock-in date: each approval is expanded
+    into the days of its period (a bounded number per approval), so no range or cross join runs.
+    """
+    ts = t.timesheets
+    corr = actions.filter(F.col("action") == CORRECT).select(
+        F.col("timesheet_id").alias("id"), "seq", "clock_in", "clock_out",
+        F.coalesce("break_mins", F.lit(0)).alias("break_mins"),
+        F.coalesce("notes", F.lit("")).alias("notes"))
+    # Versions of each shift: the stored row (from the start) and each correction (from its seq).
+    base = ts.select("id", "employee_id", F.lit(None).cast("long").alias("seq"), "clock_in",
+                     "clock_out", "break_mins", "notes")
+    versions = base.unionByName(corr.join(ts.select("id", "employee_id"), "id"))
+    w = Window.partitionBy("id").orderBy(F.col("seq").asc_nulls_first())
+    versions = (versions.withColumn("_from", F.coalesce("seq", F.lit(-(2 ** 62))))
+                .withColumn("_to", F.coalesce(F.lead("seq").over(w), F.lit(2 ** 62)))
+                .withColumn("_day", utc_date("clock_in")))
+    periods = actions.filter(F.col("action").isin(APPROVE_EMPLOYEE, APPROVE_PERIOD)).select(
+        "seq", "action", F.col("employee_id").alias("_emp"),
+        F.explode(F.sequence("start", "end")).alias("_day"))
+    hits = (versions.filter(F.col("clock_out").isNotNull()).join(periods.withColumnRenamed(
+        "seq", "_aseq"), "_day")
+            .filter((F.col("_aseq") > F.col("_from")) & (F.col("_aseq") < F.col("_to"))
+                    & ((F.col("action") == APPROVE_PERIOD) | (F.col("_emp") == F.col("employee_id"))))
+            .select("id", F.col("_aseq").alias("seq")))
+    singles = actions.filter(F.col("action") == APPROVE_SHIFT).select(
+        F.col("timesheet_id").alias("id"), "seq")
+    decisions = (hits.withColumn("_approve", F.lit(True))
+                 .unionByName(singles.withColumn("_approve", F.lit(True)))
+                 .unionByName(corr.select("id", "seq", F.lit(False).alias("_approve"))))
+    last = decisions.groupBy("id").agg(F.max_by("_approve", "seq").alias("_approved"))
+    latest_fix = corr.groupBy("id").agg(F.max_by(F.struct("clock_in", "clock_out", "break_mins",
+                                                          "notes"), "seq").alias("_fix"))
+    out = ts.join(last, "id", "left").join(latest_fix, "id", "left")
+    fixed = F.col("_fix").isNotNull()
+    cols = []
+    for c in ts.columns:
+        if c in ("clock_in", "clock_out", "break_mins", "notes"):
+            cols.append(F.when(fixed, F.col(f"_fix.{c}")).otherwise(F.col(c)).alias(c))
+        elif c == "approved":
+            cols.append(F.coalesce(F.col("_approved"), F.col("approved")).alias(c))
+        else:
+            cols.append(F.col(c))
+    return out.select(*cols)
