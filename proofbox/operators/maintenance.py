@@ -53,37 +53,53 @@ def _violations(df: DataFrame, table: str, cond: Column, rule: str) -> DataFrame
                                   F.lit(rule).alias("rule"))
 
 
+def _row_rules(table: str) -> list[tuple[str, Column]]:
+    """Rules a single row can break on its own, as (rule, broken) pairs."""
+    rules: list[tuple[str, Column]] = []
+    nn = NOT_NULL.get(table, ())
+    if nn:
+        broken = F.lit(False)
+        for c in nn:
+            broken = broken | F.col(c).isNull()
+        rules.append(("not_null", broken))
+    name = NAME_COLUMNS.get(table)
+    if name:
+        rules.append(("required_name", F.coalesce(F.length(strip_ws(name)) == 0, F.lit(True))))
+    if table == "bake_orders":
+        rules.append(("status", F.coalesce(~F.col("status").isin(*ORDER_STATUSES), F.lit(True))))
+        rules.append(("pickup_date", (F.col("type") == "online") & F.col("pickup_date").isNull()))
+    if table == "recipe_ingredients":
+        rules.append(("positive_quantity", F.coalesce(F.col("quantity") <= 0, F.lit(False))))
+    return rules
+
+
 def check_constraints(t: Tables) -> DataFrame:
-    """One row per distinct (table, row id, broken rule)."""
+    """One row per distinct (table, row id, broken rule).
+
+    Row-level rules of a table are evaluated in one pass (an array of the rules each row breaks,
+    exploded); key uniqueness is an aggregation on the key; foreign keys are anti joins of the
+    child's distinct non-null keys against the parent's ids.
+    """
     parts: list[DataFrame] = []
     for table in SCHEMAS:
         df = getattr(t, table)
-        for c in NOT_NULL.get(table, ()):
-            parts.append(_violations(df, table, F.col(c).isNull(), "not_null"))
+        rules = _row_rules(table)
+        broken = F.filter(F.array(*[F.when(cond, F.lit(rule)) for rule, cond in rules]),
+                          lambda r: r.isNotNull())
+        parts.append(df.select(F.lit(table).alias("table_name"), F.col("id").cast("bigint")
+                               .alias("row_id"), F.explode(broken).alias("rule")))
         for key in ("id",) + UNIQUE_KEYS.get(table, ()):
             # Every stored row counts, so an id stored twice is reported even for exact copies.
-            shared = (df.filter(F.col(key).isNotNull()).select(key, "id").groupBy(key)
+            shared = (df.filter(F.col(key).isNotNull()).groupBy(key)
                       .agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") >= 2).select(key))
             parts.append(_violations(df.join(shared, key, "left_semi"), table, F.lit(True),
                                      "unique"))
-        name = NAME_COLUMNS.get(table)
-        if name:
-            parts.append(_violations(df, table, F.coalesce(F.length(strip_ws(name)) == 0,
-                                                           F.lit(True)), "required_name"))
     for (table, column), parent in FOREIGN_KEYS.items():
         child = getattr(t, table).filter(F.col(column).isNotNull())
         ids = getattr(t, parent).select(F.col("id").alias(column))
-        parts.append(_violations(child.join(ids, column, "left_anti"), table, F.lit(True),
+        missing = child.select(column).distinct().join(ids, column, "left_anti")
+        parts.append(_violations(child.join(missing, column, "left_semi"), table, F.lit(True),
                                  "foreign_key"))
-    o = t.bake_orders
-    parts.append(_violations(o, "bake_orders",
-                             F.coalesce(~F.col("status").isin(*ORDER_STATUSES), F.lit(True)),
-                             "status"))
-    parts.append(_violations(o, "bake_orders",
-                             (F.col("type") == "online") & F.col("pickup_date").isNull(),
-                             "pickup_date"))
-    parts.append(_violations(t.recipe_ingredients, "recipe_ingredients",
-                             F.col("quantity") <= 0, "positive_quantity"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
