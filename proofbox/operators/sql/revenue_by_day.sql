@@ -18,5 +18,5 @@ WITH rec AS (
   SELECT * FROM rec UNION ALL SELECT * FROM ord WHERE (SELECT COUNT(*) FROM rec) = 0
 )
 SELECT day, amount,
-       CAST(CASE WHEN best <= 0 THEN 0 ELSE TRUNC(amount * 100 / best) END AS INTEGER) AS pct, source
+       CAST(CASE WHEN best <= 0 THEN 0 ELSE (CAST(amount * 100 AS BIGINT) * 100) // CAST(best * 100 AS BIGINT) END AS INTEGER) AS pct, source
 FROM u, (SELECT MAX(amount) AS best FROM u) b
