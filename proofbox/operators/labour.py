@@ -169,37 +169,68 @@ def punches(t: Tables) -> DataFrame:
                     "latitude", "longitude", F.col("location_accuracy").alias("accuracy")))
 
 
+_NO_DAY = dt.date(9999, 12, 31)
+
+
+def _by_time() -> list[Column]:
+    return [F.col("created_at").asc_nulls_last(), F.col("event_id").asc()]
+
+
+def _with_day(p: DataFrame) -> DataFrame:
+    """Punches with their UTC day; punches without a time share one last day."""
+    return p.withColumn("day", F.coalesce(utc_date("created_at"), F.lit(_NO_DAY)))
+
+
+def _time_key() -> Column:
+    """A sortable struct matching ``_by_time`` inside one day."""
+    return F.struct(F.col("created_at").isNull().alias("n"), F.col("created_at").alias("t"),
+                    F.col("event_id").alias("e"))
+
+
 def judged_punches(p: DataFrame) -> DataFrame:
     """Mark each punch accepted or rejected.
 
     Starting from 'out', a punch is accepted exactly when its action differs from the previous
     accepted one. Inside a run of equal actions only the first can be accepted, and it is
-    accepted exactly when it differs from the punch before it, so a single ``lag`` decides.
+    accepted exactly when it differs from the punch before it, so the previous punch decides.
+
+    The previous punch is found in two levels, so one busy employee (a shared kiosk account) is
+    not one task: a ``lag`` inside each (employee, UTC day) chunk, and for a chunk's first punch
+    the last punch of the employee's previous chunk, taken from a table of one row per chunk.
     """
-    w = Window.partitionBy("employee_id").orderBy(F.col("created_at").asc_nulls_last(), "event_id")
-    prev = F.lag("action_type", 1, CLOCK_OUT).over(w)
-    return p.withColumn("accepted", F.col("action_type") != prev)
+    p = _with_day(p)
+    w = Window.partitionBy("employee_id", "day").orderBy(*_by_time())
+    chunks = p.groupBy("employee_id", "day").agg(
+        F.max_by("action_type", _time_key()).alias("_last"))
+    chunks = chunks.select("employee_id", "day", F.lag("_last").over(
+        Window.partitionBy("employee_id").orderBy("day")).alias("_before"))
+    prev = F.coalesce(F.lag("action_type").over(w), F.col("_before"), F.lit(CLOCK_OUT))
+    return (p.join(chunks, ["employee_id", "day"]).withColumn("accepted", F.col("action_type") != prev)
+            .drop("_before", "day"))
 
 
 def pair_punches(t: Tables) -> DataFrame:
-    """Shifts from accepted punches: each accepted in, closed by the next accepted out."""
-    acc = judged_punches(punches(t)).filter("accepted")
-    w = Window.partitionBy("employee_id").orderBy(F.col("created_at").asc_nulls_last(), "event_id")
-
-    def nxt(c: str) -> Column:
-        return F.lead(c).over(w)
-
-    paired = acc.select(
-        "*", nxt("event_id").alias("out_event_id"), nxt("created_at").alias("clock_out"),
-        nxt("latitude").alias("out_lat"), nxt("longitude").alias("out_lon"),
-        nxt("accuracy").alias("out_acc"))
-    use_out = F.col("out_lat").isNotNull()
+    """Shifts from accepted punches: each accepted in, closed by the next accepted out.
+
+    The next accepted punch is a ``lead`` inside the (employee, day) chunk, or, for a chunk's last
+    accepted punch, the first accepted punch of the employee's next chunk that has one (a table
+    of one row per chunk), so overnight shifts close across days without a whole-history window.
+    """
+    acc = _with_day(judged_punches(punches(t)).filter("accepted"))
+    punch = F.struct("event_id", "created_at", "latitude", "longitude", "accuracy")
+    w = Window.partitionBy("employee_id", "day").orderBy(*_by_time())
+    firsts = acc.groupBy("employee_id", "day").agg(F.min_by(punch, _time_key()).alias("_first"))
+    firsts = firsts.select("employee_id", "day", F.lead("_first").over(
+        Window.partitionBy("employee_id").orderBy("day")).alias("_next_chunk"))
+    paired = (acc.join(firsts, ["employee_id", "day"])
+              .withColumn("_next", F.coalesce(F.lead(punch).over(w), F.col("_next_chunk"))))
+    use_out = F.col("_next.latitude").isNotNull()
     return paired.filter(F.col("action_type") == CLOCK_IN).select(
         F.col("event_id").alias("in_event_id"), "employee_id", F.col("created_at").alias("clock_in"),
-        "out_event_id", "clock_out",
-        F.when(use_out, F.col("out_lat")).otherwise(F.col("latitude")).alias("latitude"),
-        F.when(use_out, F.col("out_lon")).otherwise(F.col("longitude")).alias("longitude"),
-        F.when(use_out, F.col("out_acc")).otherwise(F.col("accuracy")).alias("accuracy"))
+        F.col("_next.event_id").alias("out_event_id"), F.col("_next.created_at").alias("clock_out"),
+        F.when(use_out, F.col("_next.latitude")).otherwise(F.col("latitude")).alias("latitude"),
+        F.when(use_out, F.col("_next.longitude")).otherwise(F.col("longitude")).alias("longitude"),
+        F.when(use_out, F.col("_next.accuracy")).otherwise(F.col("accuracy")).alias("accuracy"))
 
 
 def rejected_punches(t: Tables) -> DataFrame:

@@ -135,3 +135,31 @@ def test_approx_summary_within_five_percent(spark, sf001):
         assert r.event_count == r.n
         for est, true in ((r.approx_employees, r.e), (r.approx_addresses, r.a)):
             assert (est == 0) if true == 0 else abs(est - true) <= 0.05 * true
+
+
+def test_pair_punches_across_days_matches_a_loop(spark):
+    # Made-up punches over several days, with shifts across midnight and punches without a time.
+    rnd = random.Random(11)
+    t0 = dt.datetime(2025, 6, 1, 20, 0, tzinfo=dt.timezone.utc)
+    rows = []
+    for i in range(1, 121):
+        at = None if rnd.random() < 0.05 else t0 + dt.timedelta(hours=rnd.randint(0, 96), minutes=rnd.randint(0, 59))
+        rows.append({"id": i, "action_type": rnd.choice(["clock_in", "clock_out"]), "employee_id": rnd.choice([1, 2, 3]),
+                     "created_at": at, "latitude": rnd.choice([None, 40.0 + i])})
+    t = tables(spark, activity_logs=rows)
+    never = dt.datetime(9999, 1, 1, tzinfo=dt.timezone.utc)
+    expected = {}
+    for emp in (1, 2, 3):
+        mine = sorted((r for r in rows if r["employee_id"] == emp), key=lambda r: (r["created_at"] or never, r["id"]))
+        last, open_in = "clock_out", None
+        for r in mine:
+            if r["action_type"] == last:
+                continue
+            last = r["action_type"]
+            if last == "clock_in":
+                open_in = r["id"]
+                expected[open_in] = None
+            else:
+                expected[open_in] = r["id"]
+    got = {r.in_event_id: r.out_event_id for r in labour.pair_punches(t).collect()}
+    assert got == expected
