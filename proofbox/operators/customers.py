@@ -18,7 +18,8 @@ take it, when no earlier pending contact shares their email or phone (that conta
 create a customer with a lower id holding the key); (3) every pending contact that is the
 earliest pending one on its email and on its phone creates a customer. The earliest pending contact always qualifies, so
 each round makes progress; rounds repeat until nothing is pending. Each round is a few joins
-keyed by email or phone, and its result is checkpointed to cut the lineage.
+keyed by email or phone; its decisions and the updated key tables are written to the job's work
+folder under ``spark.checkpoint.dir`` and read back, which cuts the lineage.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 
 from proofbox.functions.columns import has_text, norm_email, strip_ws
 from proofbox.functions.ranking import global_rank
-from proofbox.session import checkpoint_root
+from proofbox.session import new_work_dir
 from proofbox.sources.tables import Tables
 
 CONTACT_SCHEMA = ("contact_id long, kind string, channel string, name string, email string, "
@@ -46,12 +47,17 @@ def _first_per_key(df: DataFrame, key: str) -> DataFrame:
     return df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.min("ord").alias(f"_first_{key}"))
 
 
+def _saved(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` under the job's work folder and read it back, cutting the lineage."""
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def resolve_customers(t: Tables, contacts: DataFrame) -> dict[str, DataFrame]:
     """Returns ``resolved`` (every contact with customer_id and how it was resolved),
     ``new_customers``, ``customers`` (after phone and birthday overwrites) and
     ``new_members``."""
     spark = t.spark
-    checkpoint_root(spark)
     c = contacts.select(
         "contact_id", "kind", "channel", "name", "birthday", "created",
         norm_email("email").alias("email_n"),
@@ -74,54 +80,56 @@ def resolve_customers(t: Tables, contacts: DataFrame) -> dict[str, DataFrame]:
     known_phone = (cust.select(_phone("phone").alias("phone_n"), "id").dropna()
                    .groupBy("phone_n").agg(F.min(F.struct(F.lit(0).alias("new"), F.col("id").alias("k")))
                                            .alias("_by")))
-    assigned: list[DataFrame] = []
-    creators: list[DataFrame] = []
-    pending = pending.checkpoint()
+    work = new_work_dir(spark, "resolve-customers")
+    rounds: list[DataFrame] = []
+    pending = _saved(pending, f"{work}/pending")
+    known_email = _saved(known_email, f"{work}/email-0")
+    known_phone = _saved(known_phone, f"{work}/phone-0")
+    n = 0
     while not pending.isEmpty():
-        by_email = pending.join(known_email, "email_n")
-        assigned.append(by_email.select("contact_id", F.col("_by").alias("ref"),
-                                        F.lit("matched_email").alias("how")))
-        rest = pending.join(known_email.select("email_n"), "email_n", "left_anti")
-        rest = (rest.join(_first_per_key(rest, "email_n"), "email_n", "left")
-                .join(_first_per_key(rest, "phone_k"), "phone_k", "left"))
+        n += 1
+        by_email = pending.join(known_email, "email_n", "left")
+        rest = (by_email.join(_first_per_key(pending, "email_n"), "email_n", "left")
+                .join(_first_per_key(pending, "phone_k"), "phone_k", "left")
+                .join(known_phone.withColumnRenamed("_by", "_by_phone"), "phone_n", "left"))
         # A key is settled for a contact when no earlier pending contact shares it: such a
         # contact could still create a customer (with a lower id) holding that key.
         earliest_on_email = F.col("email_n").isNull() | (F.col("ord") == F.col("_first_email_n"))
         earliest_on_phone = F.col("phone_k").isNull() | (F.col("ord") == F.col("_first_phone_k"))
-        by_phone = (rest.filter((F.col("kind") == SIGNUP) & earliest_on_email & earliest_on_phone)
-                    .join(known_phone, "phone_n"))
-        assigned.append(by_phone.select("contact_id", F.col("_by").alias("ref"),
-                                        F.lit("matched_phone").alias("how")))
-        rest = rest.join(by_phone.select("contact_id"), "contact_id", "left_anti")
-        makers = rest.filter(earliest_on_email & earliest_on_phone).drop(
-            "_first_email_n", "_first_phone_k").checkpoint()
-        creators.append(makers)
-        ref = F.struct(F.lit(1).alias("new"), F.col("ord").alias("k"))
-        known_email = known_email.unionByName(
-            makers.filter(F.col("email_n").isNotNull()).select("email_n", ref.alias("_by")))
-        # An order's phone becomes a phone key of the customer it creates.
-        made_phone = makers.select(F.col("phone_k").alias("phone_n"),
-                                   ref.alias("_by")).dropna(subset=["phone_n"])
-        known_phone = (known_phone.unionByName(made_phone).groupBy("phone_n")
-                       .agg(F.min("_by").alias("_by")).checkpoint())
-        known_email = known_email.groupBy("email_n").agg(F.min("_by").alias("_by")).checkpoint()
-        assigned[-2] = assigned[-2].checkpoint()
-        assigned[-1] = assigned[-1].checkpoint()
-        done = assigned[-2].select("contact_id").unionByName(assigned[-1].select("contact_id")) \
-            .unionByName(makers.select("contact_id"))
-        pending = pending.join(done, "contact_id", "left_anti").checkpoint()
-
-    all_makers = creators[0] if creators else pending.limit(0)
-    for m in creators[1:]:
-        all_makers = all_makers.unionByName(m)
+        settled = earliest_on_email & earliest_on_phone
+        how = (F.when(F.col("_by").isNotNull(), F.lit("matched_email"))
+               .when((F.col("kind") == SIGNUP) & settled & F.col("_by_phone").isNotNull(),
+                     F.lit("matched_phone"))
+               .when(settled, F.lit("created")))
+        ref = (F.when(F.col("_by").isNotNull(), F.col("_by"))
+               .when(F.col("_by_phone").isNotNull() & (F.col("kind") == SIGNUP) & settled,
+                     F.col("_by_phone")))
+        decided = _saved(rest.select(*pending.columns, how.alias("how"), ref.alias("ref")),
+                         f"{work}/round-{n}")
+        rounds.append(decided.filter(F.col("how").isNotNull()))
+        made = decided.filter(F.col("how") == "created")
+        new_ref = F.struct(F.lit(1).alias("new"), F.col("ord").alias("k"))
+        known_email = _saved(known_email.unionByName(
+            made.filter(F.col("email_n").isNotNull()).select("email_n", new_ref.alias("_by")))
+            .groupBy("email_n").agg(F.min("_by").alias("_by")), f"{work}/email-{n}")
+        # Any contact's phone becomes a phone key of the customer it creates.
+        known_phone = _saved(known_phone.unionByName(
+            made.filter(F.col("phone_k").isNotNull()).select(F.col("phone_k").alias("phone_n"),
+                                                            new_ref.alias("_by")))
+            .groupBy("phone_n").agg(F.min("_by").alias("_by")), f"{work}/phone-{n}")
+        pending = decided.filter(F.col("how").isNull()).drop("how", "ref")
+
+    decided_all = rounds[0] if rounds else pending.select(
+        *pending.columns, F.lit(None).cast("string").alias("how"),
+        F.lit(None).cast("struct<new:int,k:bigint>").alias("ref"))
+    for r in rounds[1:]:
+        decided_all = decided_all.unionByName(r)
+    all_makers = decided_all.filter(F.col("how") == "created")
     top = cust.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_top"))
     new_ids = global_rank(all_makers.select("ord"), [F.col("ord").asc()], "_pos").crossJoin(top) \
         .select("ord", (F.col("_top") + F.col("_pos")).alias("new_id"))
     made = all_makers.join(new_ids, "ord")
-    matched = assigned[0] if assigned else pending.limit(0).select(
-        "contact_id", F.lit(None).alias("ref"), F.lit(None).cast("string").alias("how"))
-    for a in assigned[1:]:
-        matched = matched.unionByName(a)
+    matched = decided_all.filter(F.col("how") != "created").select("contact_id", "ref", "how")
     matched = (matched.join(new_ids, F.col("ref.k") == new_ids["ord"], "left")
                .select("contact_id", F.when(F.col("ref.new") == 1, F.col("new_id"))
                        .otherwise(F.col("ref.k")).alias("customer_id"), "how"))

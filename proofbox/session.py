@@ -13,6 +13,13 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Shuffle partitions are coalesced to about this size at runtime, so a generous static
+    # partition count does not leave thousands of tiny tasks on small inputs.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    # Streaming state (deduplicated ids, per-key folds) lives in RocksDB on local disk, with
+    # snapshots in the checkpoint folder, instead of in the executor heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
