@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from proofbox.functions.columns import strip_ws
+from proofbox.session import new_work_dir
 from proofbox.sources.schemas import FOREIGN_KEYS, NOT_NULL, ORDER_STATUSES, SCHEMAS
 from proofbox.sources.tables import Tables
 
@@ -183,10 +184,18 @@ def apply_changes(snapshot: DataFrame, changes: DataFrame, defaults: dict[str, o
     value set after the last whole-row operation, flipped once per toggle since that set.
 
     Only ids named in the log are regrouped; the other snapshot rows pass through untouched.
+    Everything is an aggregation keyed by id (partial on the map side), so an id with a very long
+    change log is combined in pieces and never gathered into one array.
     """
     defaults = defaults or {}
     fields = snapshot.schema.fields
     cols = [f.name for f in fields]
+    spark = snapshot.sparkSession
+    # The log is read several times (its ids, its rows, three aggregations); it is written once
+    # to the job's work folder and read back.
+    work = new_work_dir(spark, "apply-changes")
+    changes.select("seq", "op", "id", "row", "fields").write.parquet(f"{work}/changes")
+    changes = spark.read.parquet(f"{work}/changes")
     touched = changes.select("id").distinct()
     untouched = snapshot.join(touched, "id", "left_anti")
     # The snapshot row of a touched id enters as the earliest whole-row replacement.
@@ -213,37 +222,41 @@ def apply_changes(snapshot: DataFrame, changes: DataFrame, defaults: dict[str, o
                       if c == soft_delete_column else F.lit(None).cast(f.dataType))
                 .otherwise(F.col(f"row.{c}")))
 
-    base_rank = F.max(F.when(F.col("op").isin(*_BASE_OPS), F.col("_rank")))
-    per_id = log.groupBy("id").agg(
-        base_rank.alias("_base_rank"),
-        F.max_by("op", F.when(F.col("op").isin(*_BASE_OPS), F.col("_rank"))).alias("_base_op"),
-        F.collect_list(F.struct("_rank", "op", "fields", F.struct(
-            *[value_of(f).alias(f.name) for f in fields]).alias("v"))).alias("_log"))
-    # Per id the log is short (its own changes); the fold below runs inside one row.
-    live = per_id.filter(F.col("_base_op").isNotNull() & (F.col("_base_op") != DELETE))
-    after = F.filter("_log", lambda e: e["_rank"] >= F.col("_base_rank"))
+    # 1. Per id, the last whole-row operation (insert, replace or delete).
+    bases = (log.filter(F.col("op").isin(*_BASE_OPS)).groupBy("id")
+             .agg(F.max_by("op", "_rank").alias("_base_op"), F.max("_rank").alias("_base_rank")))
+    live = bases.filter(F.col("_base_op") != DELETE)
+    tail = log.join(live, "id").filter(F.col("_rank") >= F.col("_base_rank"))
+
+    def sets(c: str) -> Column:
+        return ((F.col("_rank") == F.col("_base_rank")) & F.col("op").isin(INSERT, REPLACE)) | (
+            (F.col("_rank") > F.col("_base_rank")) & supplies(c))
+
+    def toggles(c: str) -> Column:
+        return (F.col("op") == TOGGLE) & F.coalesce(F.array_contains("fields", c), F.lit(False))
+
+    # 2. Per id and column, the last value set at or after that operation, and when.
+    last_set = tail.groupBy("id").agg(*[
+        agg for f in fields for agg in (
+            F.max_by(value_of(f), F.when(sets(f.name), F.col("_rank"))).alias(f"_v_{f.name}"),
+            F.max(F.when(sets(f.name), F.col("_rank"))).alias(f"_r_{f.name}"))])
+    flags = [f.name for f in fields if isinstance(f.dataType, T.BooleanType)]
+    current = live.join(last_set, "id")
+    if flags:
+        # 3. Per id and boolean column, the toggles after its last set.
+        flips = tail.join(last_set.select("id", *[f"_r_{c}" for c in flags]), "id").groupBy("id").agg(*[
+            F.count(F.when(toggles(c) & (F.col("_rank") > F.col(f"_r_{c}")), F.lit(1)))
+            .alias(f"_t_{c}") for c in flags])
+        current = current.join(flips, "id", "left")
 
     def final_value(f: T.StructField) -> Column:
-        c = f.name
+        value = F.col(f"_v_{f.name}")
+        if f.name in flags:
+            odd = F.coalesce(F.col(f"_t_{f.name}"), F.lit(0)) % 2 == 1
+            value = F.when(odd, ~F.coalesce(value, F.lit(False))).otherwise(value)
+        return value.cast(f.dataType).alias(f.name)
 
-        def sets(e: Column) -> Column:
-            return ((e["_rank"] == F.col("_base_rank")) & e["op"].isin(INSERT, REPLACE)) | (
-                (e["_rank"] > F.col("_base_rank")) & (
-                    ((e["op"] == PATCH) & F.coalesce(F.array_contains(e["fields"], c), F.lit(False)))
-                    | ((e["op"] == SOFT_DELETE) & F.lit(c == soft_delete_column))))
-
-        setters = F.filter(after, sets)
-        last = F.array_max(F.transform(setters, lambda e: F.struct(e["_rank"].alias("r"),
-                                                                   e["v"][c].alias("x"))))
-        value = last["x"]
-        if isinstance(f.dataType, T.BooleanType):
-            flips = F.size(F.filter(after, lambda e: (e["op"] == TOGGLE) & (e["_rank"] > last["r"])
-                                    & F.coalesce(F.array_contains(e["fields"], c), F.lit(False))))
-            value = F.when(flips % 2 == 1, ~F.coalesce(value, F.lit(False))).otherwise(value)
-        return value.cast(f.dataType).alias(c)
-
-    current = live.select(*[final_value(f) for f in fields])
-    return untouched.unionByName(current)
+    return untouched.unionByName(current.select(*[final_value(f) for f in fields]))
 
 
 # ---------------------------------------------------------------------------------------------
