@@ -122,3 +122,57 @@ def test_cascade_delete_blocks_referenced_recipes(spark):
     assert [r.id for r in blocked.collect()] == [1]
     assert [r.id for r in new["recipes"].collect()] == [1]
     assert [r.id for r in new["recipe_ingredients"].collect()] == [1]
+
+
+def _apply_by_loop(snapshot, log, defaults):
+    rows = {r["id"]: dict(r) for r in snapshot}
+    for seq, op, rid, row, fields in sorted(log, key=lambda c: c[0]):
+        if op == "insert":
+            new = {k: (row.get(k) if fields is None or k in fields else defaults.get(k)) for k in row}
+            rows[rid] = new
+        elif op == "replace":
+            rows[rid] = dict(row)
+        elif op == "delete":
+            rows.pop(rid, None)
+        elif rid in rows:
+            if op == "patch":
+                for k in fields:
+                    rows[rid][k] = row.get(k)
+            elif op == "soft_delete":
+                rows[rid]["active"] = False
+            elif op == "toggle":
+                rows[rid]["active"] = not bool(rows[rid]["active"])
+    return rows
+
+
+@pytest.mark.parametrize("seed", [3, 5, 8, 13])
+def test_apply_changes_matches_a_loop(spark, seed):
+    # Made-up employees and a random change log for the test.
+    import random
+    rnd = random.Random(seed)
+    names = ["A", "B", None, "C"]
+    snapshot = [{"id": i, "name": rnd.choice(names), "role": "baker", "hourly_rate": None,
+                 "active": rnd.choice([True, False, None])} for i in range(1, 5)]
+    keys = ["id", "name", "email", "phone", "role", "hourly_rate", "active", "notes", "created"]
+    log = []
+    for seq in range(1, 61):
+        rid = rnd.randint(1, 7)
+        op = rnd.choice(["insert", "replace", "patch", "delete", "soft_delete", "toggle", "toggle"])
+        row = {k: None for k in keys}
+        row.update(id=rid, name=rnd.choice(names), role=rnd.choice(["cashier", None]),
+                   active=rnd.choice([True, False, None]))
+        fields = None
+        if op == "patch":
+            fields = rnd.sample(["name", "role", "active"], rnd.randint(1, 3))
+        elif op == "toggle":
+            fields = ["active"]
+        elif op == "insert" and rnd.random() < 0.5:
+            fields = ["id", "name"]
+        log.append((seq, op, rid, row, fields))
+    snap = frame(spark, "employees", snapshot)
+    full = [{k: r.get(k) for k in keys} for r in snapshot]
+    defaults = {"role": "", "active": True, "notes": "", "email": "", "phone": ""}
+    expected = _apply_by_loop(full, log, defaults)
+    changes = spark.createDataFrame(log, mt.change_log_schema(SCHEMAS["employees"]))
+    got = {r.id: (r.name, r.role, r.active) for r in mt.apply_changes(snap, changes, defaults).collect()}
+    assert got == {k: (v["name"], v["role"], v["active"]) for k, v in expected.items()}
