@@ -75,3 +75,30 @@ def test_production_usage_counts_each_entry(spark):
     usage = lifecycle.production_usage(t, lifecycle.status_transitions(ev)).collect()
     assert sorted((r.event_id, r.order_item_id, float(r.delta)) for r in usage) == [
         (1, 1, -0.5), (1, 2, -1.0), (3, 1, -0.5), (3, 2, -1.0)]
+
+
+def test_status_outbox_drops_repeated_deliveries_across_restart(spark, tmp_path):
+    # Made-up orders and status events, each event delivered twice.
+    t = tables(spark, bake_orders=[
+        {"id": 1, "order_number": "N-1", "customer_name": "Ann", "customer_email": " Ann@X.com"},
+        {"id": 2, "order_number": "N-2", "customer_name": "Bo", "customer_email": ""}])
+    import datetime as dt
+    t0 = dt.datetime(2025, 1, 1, 9, tzinfo=dt.timezone.utc)
+    events = [(1, 1, "confirmed", t0), (2, 1, "ready", t0 + dt.timedelta(minutes=5)),
+              (3, 2, "ready", t0 + dt.timedelta(minutes=6)), (4, 1, "delivered", t0 + dt.timedelta(minutes=9))]
+    schema = "event_id long, order_id long, status string, ts timestamp"
+    folder = tmp_path / "events"
+    folder.mkdir()
+    first = spark.createDataFrame(events[:2] + events[:2], schema)
+    first.coalesce(1).write.parquet(str(folder / "a"))
+    work = str(tmp_path / "work")
+    from proofbox.streaming.runner import read_batches, run_available
+    stream = lambda: outbox.status_outbox_stream(
+        read_file_stream(spark, str(folder / "*"), schema, 1), t.bake_orders)
+    run_available(stream(), f"{work}/checkpoint", f"{work}/out")
+    second = spark.createDataFrame(events[1:] + events[2:], schema)
+    second.coalesce(1).write.parquet(str(folder / "b"))
+    run_available(stream(), f"{work}/checkpoint", f"{work}/out")
+    got = sorted((r.event_id, r.channel, r.recipient) for r in read_batches(spark, f"{work}/out").collect())
+    assert got == [(1, "customer", "ann@x.com"), (2, "customer", "ann@x.com"), (2, "operations", None),
+                   (3, "operations", None), (4, "operations", None)]
