@@ -58,3 +58,7 @@ def order_worklist(spark: SparkSession, data_dir: str, as_of: str = REPORT_AS_OF
 def due_orders(spark: SparkSession, data_dir: str, as_of: str = REPORT_AS_OF,
                days: int = 7) -> DataFrame:
     return oo.due_orders(load_tables(spark, data_dir), as_of, days)
+
+
+def rejected_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pay.rejected_ledger_rows(load_tables(spark, data_dir))

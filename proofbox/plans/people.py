@@ -65,3 +65,11 @@ def stock_movements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stock_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return act.stock_ledger(load_tables(spark, data_dir))
+
+
+def rejected_punches(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lab.rejected_punches(load_tables(spark, data_dir))
+
+
+def quarantined_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    return act.quarantined_movements(load_tables(spark, data_dir))
