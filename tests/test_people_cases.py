@@ -163,3 +163,20 @@ def test_pair_punches_across_days_matches_a_loop(spark):
                 expected[open_in] = r["id"]
     got = {r.in_event_id: r.out_event_id for r in labour.pair_punches(t).collect()}
     assert got == expected
+
+
+def test_activity_windows_prune_event_date_partitions(spark, sf001, tmp_path):
+    from proofbox.functions.clock import utc_date
+    from proofbox.sources.tables import load_tables
+    log = spark.read.parquet(f"{sf001}/activity_logs.parquet").withColumn("event_date", utc_date("created_at"))
+    log.write.partitionBy("event_date").parquet(str(tmp_path / "activity_logs.parquet"))
+    flat = load_tables(spark, sf001)
+    parted = flat.replace(activity_logs=load_tables(spark, str(tmp_path)).activity_logs)
+    as_of = "2025-06-30 18:00:00"
+    for job in (lambda t: activity.action_summary(t, as_of, 7),
+                lambda t: activity.search_activity(t, None, None, "2025-06-01", "2025-06-30"),
+                lambda t: activity.recent_activity(t, as_of)):
+        a, b = job(flat), job(parted)
+        assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+        plan = b._jdf.queryExecution().executedPlan().toString()
+        assert "PartitionFilters: [isnotnull(event_date" in plan
