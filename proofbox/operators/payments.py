@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from proofbox.functions.columns import has_text, is_open, money, zero_if_null
+from proofbox.functions.ranking import global_rank
 from proofbox.sources.tables import Tables
 
 TAX_RATE = "0.07"
@@ -174,3 +175,52 @@ def duplicate_payments(t: Tables) -> DataFrame:
         F.slice("ids", 2, F.col("copies").cast("int") - 1).alias("repeat_ids"),
         (F.col("total_amount") - F.col("kept_amount")).cast("decimal(18,2)").alias("repeated_amount"),
         "order_ids")
+
+
+# ---------------------------------------------------------------------------------------------
+# Posting payment and refund feeds
+# ---------------------------------------------------------------------------------------------
+
+REFUND_METHOD = "refund"
+REFUND_NOTE = "REFUND — {reason}"
+NO_REASON = "No reason given"
+PAYMENT_FEED_SCHEMA = ("feed_id long, order_id long, amount decimal(18,2), cents long, "
+                       "method string, payment_ref string, notes string, created timestamp")
+REFUND_FEED_SCHEMA = "feed_id long, order_id long, amount decimal(18,2), reason string, created timestamp"
+
+
+def post_payments(ledger: DataFrame, payments: DataFrame, refunds: DataFrame) -> DataFrame:
+    """New signed ledger rows for a payment feed and a refund feed.
+
+    A payment needs a positive amount: ``amount`` in dollars, or provider ``cents`` divided by
+    100. A refund of a positive amount becomes a negative row with method ``refund`` and its
+    reason (or a default) in the notes; refunds are not capped at what was paid. A payment whose
+    non-blank reference is already in the ledger, or earlier in the feed, is not posted again.
+    New ids continue after the ledger's highest id in (created, feed, feed id) order.
+    """
+    amount = F.coalesce(F.col("amount"), (F.col("cents").cast("decimal(20,0)") / 100)) \
+        .cast("decimal(18,2)")
+    pay = payments.select(
+        "feed_id", "order_id", amount.alias("amount"), "method", "payment_ref",
+        F.coalesce("notes", F.lit("")).alias("notes"), "created", F.lit(0).alias("_feed"))
+    pay = pay.filter(F.col("amount") > 0)
+    blank = pay.filter(~has_text("payment_ref"))
+    with_ref = pay.filter(has_text("payment_ref"))
+    seen = ledger.filter(has_text("payment_ref")).select("payment_ref").distinct()
+    fresh = with_ref.join(seen, "payment_ref", "left_anti")
+    first = fresh.groupBy("payment_ref").agg(F.min_by("feed_id", F.struct(
+        F.col("created").isNull(), "created", "feed_id")).alias("feed_id"))
+    pay = blank.unionByName(fresh.join(first, ["payment_ref", "feed_id"], "left_semi"))
+    reason = F.when(has_text("reason"), F.trim("reason")).otherwise(F.lit(NO_REASON))
+    ref = refunds.filter(F.col("amount") > 0).select(
+        "feed_id", "order_id", (-F.abs("amount")).cast("decimal(18,2)").alias("amount"),
+        F.lit(REFUND_METHOD).alias("method"), F.lit("").alias("payment_ref"),
+        F.concat(F.lit(REFUND_NOTE.split("{")[0]), reason).alias("notes"), "created",
+        F.lit(1).alias("_feed"))
+    rows = pay.unionByName(ref)
+    ranked = global_rank(rows, [F.col("created").asc_nulls_last(), F.col("_feed").asc(),
+                                F.col("feed_id").asc()], "_r")
+    top = ledger.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_top"))
+    return ranked.crossJoin(top).select(
+        (F.col("_top") + F.col("_r")).alias("id"), "order_id", "amount", "method", "payment_ref",
+        "notes", "created")

@@ -358,3 +358,19 @@ def order_cost_margin(t: Tables) -> DataFrame:
         "order_id", "revenue", "ingredient_cost", gp.alias("gross_profit"),
         F.when(F.col("revenue") > 0, F.round(gp / F.col("revenue") * 100, 2).cast("double"))
         .alias("margin_pct"))
+
+
+def tool_catalog(tools: DataFrame, q: str | None = None,
+                 category: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """(active tools filtered by name substring and category, ordered by category and name;
+    the distinct categories of all active tools). The filters do not narrow the category list."""
+    active = tools.filter(F.col("active") == F.lit(True))
+    rows = active
+    if q:
+        rows = rows.filter(contains_ci("name", q))
+    if category:
+        rows = rows.filter(F.col("category") == F.lit(category))
+    order = [F.col("category").asc_nulls_last(), F.col("name").asc_nulls_last(), F.col("id").asc()]
+    categories = active.select("category").distinct()
+    return small_rank(rows, order).select("rank", "id", "name", "category", "quantity", "unit",
+                                          "location"), categories

@@ -57,3 +57,33 @@ def test_signups_match_by_email_then_phone(spark):
     got = {r.contact_id: (r.customer_id, r.how) for r in out["resolved"].collect()}
     assert got == {1: (1, "created"), 2: (1, "matched_phone"), 3: (2, "created")}
     assert out["new_members"].count() == 2
+
+
+def test_post_payments(spark):
+    from proofbox.operators import payments
+    from tests.builders import frame
+    ledger = frame(spark, "receipts", [{"id": 40, "order_id": 1, "amount": "10.00", "payment_ref": "pi_1"}])
+    t0 = dt.datetime(2025, 1, 1, 9, tzinfo=dt.timezone.utc)
+    pays = spark.createDataFrame([
+        (1, 1, None, 1999, "card", "pi_1", None, t0),                       # already posted
+        (2, 1, None, 1999, "card", "pi_2", None, t0 + dt.timedelta(minutes=1)),
+        (3, 1, None, 1999, "card", "pi_2", None, t0 + dt.timedelta(minutes=2)),  # repeated post
+        (4, 2, Decimal("0.00"), None, "cash", "", None, t0),
+        (5, 2, Decimal("12.50"), None, "cash", "", None, t0 + dt.timedelta(minutes=3))],
+        payments.PAYMENT_FEED_SCHEMA)
+    refunds = spark.createDataFrame([(1, 1, Decimal("30.00"), " ", t0 + dt.timedelta(minutes=4)),
+                                     (2, 1, Decimal("-1"), "x", t0)], payments.REFUND_FEED_SCHEMA)
+    rows = [(r.id, r.amount, r.method, r.notes) for r in payments.post_payments(ledger, pays, refunds).orderBy("id").collect()]
+    assert rows == [(41, Decimal("19.99"), "card", ""), (42, Decimal("12.50"), "cash", ""),
+                    (43, Decimal("-30.00"), "refund", "REFUND — No reason given")]
+
+
+def test_tool_catalog_filters_do_not_narrow_categories(spark):
+    from proofbox.operators import production
+    tools = spark.createDataFrame([(1, "Whisk", "Mixing", True), (2, "Big whisk", "Mixing", True),
+                                   (3, "Oven", "Baking", True), (4, "Old pan", "Baking", False)],
+                                  "id long, name string, category string, active boolean") \
+        .selectExpr("*", "cast(1 as decimal(18,4)) as quantity", "'each' as unit", "'' as location")
+    rows, cats = production.tool_catalog(tools, q="WHISK", category="Mixing")
+    assert [r.name for r in rows.collect()] == ["Big whisk", "Whisk"]
+    assert sorted(r.category for r in cats.collect()) == ["Baking", "Mixing"]
