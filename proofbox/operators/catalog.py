@@ -2,7 +2,8 @@
 links.
 
 Feed rows: name, category, description, servings, prep_mins, bake_mins, base_price,
-ingredients (array of name, quantity, unit) and tools (array of tool names). Names resolve to
+ingredients (array of name, quantity, unit) and tools (array of tool names), optionally ``pos``
+(the row's place in the feed). Names resolve to
 ids by exact match (the lowest id when a name is stored twice; tools only when active).
 Unknown names are reported and skipped. A recipe name that is new is inserted with every line
 and link that resolves; an existing recipe gains ingredient lines only when it has none, and
@@ -29,7 +30,13 @@ def load_nested_recipes(t: Tables, feed: DataFrame, tools: DataFrame,
     names and a per-recipe ``summary`` (inserted, repaired or unchanged)."""
     recipes = t.recipes
     by_name = recipes.groupBy("name").agg(F.min("id").alias("recipe_id"))
-    f = (feed.dropDuplicates(["name"]).join(by_name, "name", "left")
+    # A name given twice in the feed loads once: the first by feed position (``pos`` when the feed
+    # has it), else a fixed choice among the copies, so reruns agree.
+    cols = [c for c in feed.columns if c != "name"]
+    order = F.struct(*(["pos"] if "pos" in feed.columns else []), *cols)
+    once = feed.groupBy("name").agg(F.min_by(F.struct(*cols), order).alias("_f")).select(
+        "name", "_f.*")
+    f = (once.join(by_name, "name", "left")
          .withColumn("_new", F.col("recipe_id").isNull()))
     top = recipes.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_top"))
     # New recipes take ids after the highest existing id, in name order.
