@@ -84,7 +84,7 @@ def test_base_counts_equal_plain_loops(docs, odd_docs, vocabularies):
 def test_symbol_noise_is_rejected_and_prose_kept(spark, vocabularies):
     """Both kinds of text are invented: words drawn at random, some with signs stuck to them."""
     random = np.random.default_rng(2)
-    stems = ["ba", "ter", "lin", "mo", "ka", "ser", "tion", "ing", "dor", "ul"]
+    stems = [a + b + c for a in "bdfgklmnprst" for b in "aeiou" for c in ("", "n", "r", "s", "l")]
 
     def word():
         return "".join(random.choice(stems, 3))
