@@ -16,7 +16,8 @@ from proofbox.llm.storage import stored
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that are likelier ordinary than toxic."""
-    scored = toxicity.score(docs, queries.toxicity_model(spark, data_dir))
+    model = queries.toxicity_model(spark, data_dir)
+    scored = toxicity.score(docs, model)
     return scored.where("toxicity < 0.5").select(*docs.columns)
 
 

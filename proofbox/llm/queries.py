@@ -17,6 +17,7 @@ from proofbox.llm import (bpe, exact_dedup, fertility, line_dedup, near_dedup, p
 from proofbox.session import new_work_dir
 
 END_ID = 2
+ROWS_AT_ONCE = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
 def vocabulary(name: str = "word_bpe_49k.json") -> str:
@@ -24,6 +25,10 @@ def vocabulary(name: str = "word_bpe_49k.json") -> str:
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents table. Texts can be long, so Python workers get at most 1,000 at a time
+    unless the session asks for another number than Spark's default."""
+    if spark.conf.get(ROWS_AT_ONCE) == "10000":
+        spark.conf.set(ROWS_AT_ONCE, "1000")
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 

@@ -20,7 +20,10 @@ WORD = re.compile(r"[^\x20\x09-\x0D]+")
 BLOCK_BYTES = 1 << 20
 
 #: Words whose token ids a worker remembers: about 60 MB.
-CACHED_WORDS = 400_000
+CACHED_WORDS = 300_000
+
+#: The word cache in use. A worker that turns to another vocabulary gives up the one before.
+_in_use: list[dict[str, bytes]] = [{}]
 
 _FACTOR = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_FACTOR, -1, 1 << 64)
@@ -32,7 +35,7 @@ _LOWER[ord("A"):ord("Z") + 1] += 32
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], *columns: str,
-                max_bytes: int = 4 * BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
+                max_bytes: int = 3 * BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that each holds about ``max_bytes`` of text, and at least one row."""
     for batch in batches:
         sizes = np.zeros(batch.num_rows, np.int64)
@@ -59,6 +62,9 @@ def ids_by_word(words: tuple[np.ndarray, pa.DictionaryArray], known: dict[str, b
                 learn: Callable[[list[str]], None]) -> pa.ListArray:
     """The token ids of each text from those of its words. ``known`` maps words to little-endian
     32-bit ids; ``learn`` adds the missing ones to it. It starts anew after CACHED_WORDS words."""
+    if _in_use[0] is not known:
+        _in_use[0].clear()
+        _in_use[0] = known
     if len(known) > CACHED_WORDS:
         known.clear()
     bounds, coded = words
