@@ -4,11 +4,10 @@
 type, a top-k that was already limited): a plain window over one partition.
 
 ``global_rank`` is for outputs that grow with the data. It never moves all rows to one task:
-rows are range-partitioned on the sort key and sorted inside each partition, each partition's
-row count is aggregated (one tiny row per partition) into a running offset, and the offset is
-broadcast back. The position inside a partition comes from ``monotonically_increasing_id``, whose
-low 33 bits are the row's index inside its partition; it is used only as that index, never as an
-identifier. Both branches read the same range exchange, so the data is shuffled once.
+rows are range-partitioned on the sort key, sorted inside each partition and written once to the
+shared work folder with their partition and their place in it. Offsets (one row per partition) and
+positions both come from that stored copy, so they always agree on where a row lies, whatever
+columns are used later.
 """
 
 from __future__ import annotations
@@ -16,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from proofbox.session import new_work_dir
+
 _LOW_BITS = (1 << 33) - 1
 
 
@@ -26,20 +27,21 @@ def small_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataFr
 
 def global_rank(df: DataFrame, order: list[Column], name: str = "rank",
                 partitions: int | None = None) -> DataFrame:
-    """Add a 1-based position in ``order`` (which must be a total order) to every row."""
+    """Add a 1-based position in ``order`` (which must be a total order) to every row: an int for
+    the report column ``rank``, a long under any other name."""
     args = ([partitions] if partitions else []) + list(order)
-    ordered = (df.repartitionByRange(*args)
-                 .sortWithinPartitions(*order)
-                 .withColumn("_part", F.spark_partition_id())
-                 .withColumn("_local", F.monotonically_increasing_id().bitwiseAND(F.lit(_LOW_BITS))))
-    counts = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_part",
-        (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)))
-        .alias("_offset"))
+    placed = (df.repartitionByRange(*args)
+                .sortWithinPartitions(*order)
+                .withColumn("_part", F.spark_partition_id())
+                .withColumn("_local", F.monotonically_increasing_id().bitwiseAND(F.lit(_LOW_BITS))))
+    path = new_work_dir(df.sparkSession, "ranked")
+    placed.write.parquet(path)
+    placed = df.sparkSession.read.schema(placed.schema).parquet(path)
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+               .select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")))
     # One row per partition: bounded by the partition count, so broadcasting it is safe.
-    out = (ordered.join(F.broadcast(offsets), "_part")
-           .withColumn(name, (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_local") + 1)
-                       .cast("int"))
-           .drop("_part", "_local", "_offset"))
-    return out
+    position = F.col("_offset") + F.col("_local") + 1
+    return (placed.join(F.broadcast(offsets), "_part")
+            .withColumn(name, position.cast("int") if name == "rank" else position)
+            .drop("_part", "_local", "_offset"))
