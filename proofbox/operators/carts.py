@@ -10,26 +10,18 @@ name listed twice takes its later price.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from proofbox.functions.columns import has_text
-from proofbox.functions.price_list import DEFAULT_LISTS
 
 CART_SCHEMA = ("cart_id long, size string, flavor string, occasion string, addons array<string>, "
                "message_text string, notes string, "
                "drinks array<struct<name:string,qty:int>>, treats array<struct<name:string,qty:int>>")
-CATALOG_SCHEMA = "kind string, name string, price decimal(18,2), pos int"
+CATALOG_SCHEMA = "kind string, name string, price decimal(18,2), pos long"
 DEFAULT_CAKE_NAME = "Custom Cake"
 
 
-def default_catalog(spark: SparkSession) -> DataFrame:
-    rows = [(kind, name, price, i) for kind, items in DEFAULT_LISTS.items()
-            for i, (name, price) in enumerate(items)]
-    return spark.createDataFrame(rows, "kind string, name string, price string, pos int").select(
-        "kind", "name", F.col("price").cast("decimal(18,2)").alias("price"), "pos")
-
-
 def effective_prices(catalog: DataFrame, overrides: DataFrame | None = None) -> DataFrame:
     """One price per (kind, name) after saved lists replace whole kinds."""
     prices = catalog

@@ -24,9 +24,9 @@ from proofbox.sources.tables import Tables
 IN_PRODUCTION = "in_production"
 # Statuses that send the customer a message, with its subject, and those that notify operations.
 CUSTOMER_SUBJECTS = {
-    "confirmed": "Your order is confirmed - {business}",
-    "in_production": "We are baking your cake! - {business}",
-    "ready": "Your cake is ready for pickup! - {business}",
+    "confirmed": "{business} has accepted your order",
+    "in_production": "{business} has started work on your order",
+    "ready": "Your order at {business} can be collected",
 }
 OPERATIONS_STATUSES = ("ready", "delivered")
 DEFAULT_BUSINESS = "The bakery"

@@ -182,8 +182,7 @@ def duplicate_payments(t: Tables) -> DataFrame:
 # ---------------------------------------------------------------------------------------------
 
 REFUND_METHOD = "refund"
-REFUND_NOTE = "REFUND — {reason}"
-NO_REASON = "No reason given"
+NO_REASON = "reason not recorded"
 PAYMENT_FEED_SCHEMA = ("feed_id long, order_id long, amount decimal(18,2), cents long, "
                        "method string, payment_ref string, notes string, created timestamp")
 REFUND_FEED_SCHEMA = "feed_id long, order_id long, amount decimal(18,2), reason string, created timestamp"
@@ -215,7 +214,7 @@ def post_payments(ledger: DataFrame, payments: DataFrame, refunds: DataFrame) ->
     ref = refunds.filter(F.col("amount") > 0).select(
         "feed_id", "order_id", (-F.abs("amount")).cast("decimal(18,2)").alias("amount"),
         F.lit(REFUND_METHOD).alias("method"), F.lit("").alias("payment_ref"),
-        F.concat(F.lit(REFUND_NOTE.split("{")[0]), reason).alias("notes"), "created",
+        F.concat(F.lit("Refunded: "), reason).alias("notes"), "created",
         F.lit(1).alias("_feed"))
     rows = pay.unionByName(ref)
     ranked = global_rank(rows, [F.col("created").asc_nulls_last(), F.col("_feed").asc(),

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from proofbox.operators import carts
 from proofbox.operators import orders as oo
 from proofbox.operators import payments as pay
 from proofbox.plans import REPORT_AS_OF
-from proofbox.sources.tables import load_tables
+from proofbox.sources.tables import load_tables, table_path
 
 
 def order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,3 +64,17 @@ def due_orders(spark: SparkSession, data_dir: str, as_of: str = REPORT_AS_OF,
 
 def rejected_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     return pay.rejected_ledger_rows(load_tables(spark, data_dir))
+
+
+def price_carts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order lines for every web cart in the inbox, at the shop's list and saved prices."""
+    items = "array<struct<name:string,qty:int>>"
+    none = F.lit(None).cast("string")
+    waiting = spark.read.parquet(table_path(data_dir, "inbox")).filter("record = 'carts'").select(
+        F.col("id").alias("cart_id"), "size", F.col("flavour").alias("flavor"), none.alias("occasion"), "addons",
+        F.col("message").alias("message_text"), none.alias("notes"), F.col("drinks").cast(items).alias("drinks"),
+        F.col("treats").cast(items).alias("treats"))
+    prices = spark.read.parquet(table_path(data_dir, "shop_lists")).filter("record = 'price_list'")
+    columns = ("kind", "name", "price", F.col("id").alias("pos"))
+    return carts.price_carts(waiting, prices.filter("not coalesce(saved, false)").select(*columns),
+                             prices.filter("saved").select(*columns))

@@ -18,7 +18,7 @@ it.
 * Pending events older than ``newest - horizon`` become final and are folded into the state.
 * An event at or before the key's last final position cannot be placed exactly any more: it is
   emitted with status ``too_late`` (a repeated delivery of a final event also lands here, which
-  is the right outcome for a copy).
+  is the right outcome for a copy). ``settled`` recomputes the keys that have such events.
 
 Every emitted row carries the micro-batch id; the current result of an event is its row from the
 latest batch (``latest_rows``). The sink writes one folder per batch id and overwrites it when a
@@ -144,6 +144,15 @@ def _make_udf(fold: Fold, horizon_us: int):
     return fn
 
 
+class _NoState:
+    """The state of a key whose events all come at once."""
+
+    exists = False
+
+    def update(self, value: tuple) -> None:
+        pass
+
+
 def _plain(v):
     if isinstance(v, (np.integer,)):
         return int(v)
@@ -155,16 +164,26 @@ def _plain(v):
 
 
 def ordered_fold(events: DataFrame, key: str, ts: str, event_id: str, fold: Fold,
-                 horizon_seconds: int) -> DataFrame:
+                 horizon_seconds: int, only: DataFrame | None = None) -> DataFrame:
     """Run ``fold`` per ``key`` over a (streaming or static) DataFrame in ``(ts, event_id)`` order.
 
     Returns rows ``key, event_id, event_ts (epoch micros), status`` plus the fold's outputs; see
-    the module notes for when an event is emitted more than once.
+    the module notes for when an event is emitted more than once. ``only`` (one column, ``key``)
+    restricts the fold to some keys.
     """
     key_type = events.schema[key].dataType
+    if only is not None:
+        events = events.join(only.withColumnRenamed("key", key), key, "left_semi")
     prepared = events.select(F.col(key),
                              F.coalesce(F.unix_micros(F.col(ts)), F.lit(NULL_TS)).alias("_ts"),
                              F.col(event_id).cast("long").alias("_id"), *fold.payload)
+    if not events.isStreaming:
+        fn = _make_udf(fold, int(horizon_seconds) * MICROS)
+
+        def whole(group, rows: pd.DataFrame) -> pd.DataFrame:
+            return pd.concat(fn(group, iter([rows]), _NoState()), ignore_index=True)
+
+        return prepared.groupBy(key).applyInPandas(whole, _output_schema(key_type, fold))
     return prepared.groupBy(key).applyInPandasWithState(
         _make_udf(fold, int(horizon_seconds) * MICROS), _output_schema(key_type, fold), _STATE,
         "append", GroupStateTimeout.NoTimeout)
@@ -176,6 +195,21 @@ def event_time(micros: str = "event_ts"):
     return F.when(c == F.lit(NULL_TS), F.lit(None)).otherwise(F.timestamp_micros(c))
 
 
+def settled(emitted: DataFrame, recompute: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The emitted rows with the keys put right that had an event arrive behind the horizon.
+
+    Such a key's event was never placed, and the events after it may have wrong results. Its rows
+    are replaced by those of ``recompute(keys)``, the same fold over the stored log of these keys.
+    """
+    never_placed = F.min(F.col("status") == STATUS_TOO_LATE)
+    keys = (emitted.groupBy("key", "event_id").agg(never_placed.alias("_missed")).filter("_missed")
+            .select("key").distinct())
+    if keys.isEmpty():
+        return emitted
+    exact = recompute(keys).withColumn("batch_id", F.lit(0).cast(emitted.schema["batch_id"].dataType))
+    return emitted.join(keys, "key", "left_anti").select(*emitted.columns).unionByName(exact)
+
+
 def latest_rows(emitted: DataFrame, batch_col: str = "batch_id") -> DataFrame:
     """The current row of every event: its row from the latest micro-batch that placed it, or its
     ``too_late`` row when it was never placed (a late copy of a placed event does not replace

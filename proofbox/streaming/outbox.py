@@ -16,8 +16,6 @@ from proofbox.operators import lifecycle, payments
 from proofbox.sources.tables import Tables
 from proofbox.streaming.runner import per_batch_writer, read_batches, run_available
 
-# How long a repeated delivery of one status event may trail the first and still be dropped.
-STATUS_REPEAT_WINDOW = "1 hour"
 SLOW_SECONDS = 3.0
 ERROR_STATUS = 500
 ERROR_TEXT_LIMIT = 200
@@ -30,10 +28,10 @@ ERROR_TEXT_LIMIT = 200
 def status_outbox_stream(events: DataFrame, orders: DataFrame,
                          business: str = lifecycle.DEFAULT_BUSINESS) -> DataFrame:
     """Messages for a stream of status events (event_id, order_id, status, ts), joined to the
-    static orders. Repeated deliveries of one event id are dropped within the repeat window."""
-    once = (events.withWatermark("ts", STATUS_REPEAT_WINDOW)
-            .dropDuplicatesWithinWatermark(["event_id"]))
-    return lifecycle.status_messages(once, orders, business)
+    static orders. Repeated deliveries of one event id are dropped however late they come, and so
+    is no first delivery: there is no watermark, and the state keeps every id (8 bytes and its
+    overhead, in the state store on disk)."""
+    return lifecycle.status_messages(events.dropDuplicates(["event_id"]), orders, business)
 
 
 # ---------------------------------------------------------------------------------------------

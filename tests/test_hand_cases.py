@@ -12,7 +12,10 @@ def test_cart_with_unknown_treat(spark):
     cart = spark.createDataFrame([(1, '8" Round (serves 12-16)', None, None,
                                    ["Fondant Decorations", "Fresh Flowers"], None, None,
                                    [("Iced Coffee", 2)], [("Mystery Bar", 1)])], carts.CART_SCHEMA)
-    lines = carts.price_carts(cart, carts.default_catalog(spark)).collect()
+    listed = spark.createDataFrame([  # a made-up price list
+        ("size", '8" Round (serves 12-16)', Decimal("52"), 0), ("addon", "Fondant Decorations", Decimal("20"), 1),
+        ("addon", "Fresh Flowers", Decimal("15"), 2), ("drink", "Iced Coffee", Decimal("4"), 3)], carts.CATALOG_SCHEMA)
+    lines = carts.price_carts(cart, listed).collect()
     totals = sorted(r.total for r in lines)
     assert totals == [Decimal("8.00"), Decimal("87.00")]
     subtotal = sum(totals)
@@ -75,7 +78,7 @@ def test_post_payments(spark):
                                      (2, 1, Decimal("-1"), "x", t0)], payments.REFUND_FEED_SCHEMA)
     rows = [(r.id, r.amount, r.method, r.notes) for r in payments.post_payments(ledger, pays, refunds).orderBy("id").collect()]
     assert rows == [(41, Decimal("19.99"), "card", ""), (42, Decimal("12.50"), "cash", ""),
-                    (43, Decimal("-30.00"), "refund", "REFUND — No reason given")]
+                    (43, Decimal("-30.00"), "refund", "Refunded: reason not recorded")]
 
 
 def test_tool_catalog_filters_do_not_narrow_categories(spark):
