@@ -188,17 +188,17 @@ def production_sheet(t: Tables) -> DataFrame:
 
 
 def production_tools(t: Tables, recipe_tools: DataFrame, tools: DataFrame) -> DataFrame:
-    """Distinct active tools per active order, by tool name (the last seen link wins)."""
+    """Distinct active tools per active order, by tool name. Of tools that share a name, the one of
+    the order's last line is shown, then the one with the greatest category and id."""
     orders = t.bake_orders.filter(is_active("status")).select("id")
-    lines = order_lines_with_recipe(t, orders)
-    rt = recipe_tools.select("recipe_id", "tool_id", F.col("id").alias("link_id"))
-    tl = tools.filter(F.col("active") == F.lit(True)).select(
-        F.col("id").alias("tool_id"), F.col("name").alias("tool_name"), "category", "location")
-    rows = lines.join(rt, "recipe_id").join(tl, "tool_id")
-    last = F.struct("line_id", "link_id")
+    lines = order_lines_with_recipe(t, orders).groupBy("order_id", "recipe_id").agg(F.max("line_id").alias("line_id"))
+    links = recipe_tools.select("recipe_id", "tool_id").distinct()
+    active = tools.filter(F.col("active") == F.lit(True)).select(
+        F.col("id").alias("tool_id"), F.col("name").alias("tool_name"), "category", "location", "notes")
+    rows = lines.join(links.join(active, "tool_id"), "recipe_id")
     return rows.groupBy("order_id", "tool_name").agg(
-        F.max_by(F.struct("tool_id", "category", "location"), last).alias("t")).select(
-        "order_id", "tool_name", "t.tool_id", "t.category", "t.location")
+        F.max(F.struct("line_id", "category", "tool_id", "location", "notes")).alias("t")).select(
+        "order_id", "tool_name", "t.tool_id", "t.category", "t.location", "t.notes")
 
 
 def kitchen_queue(t: Tables) -> DataFrame:
@@ -368,9 +368,9 @@ def tool_catalog(tools: DataFrame, q: str | None = None,
     rows = active
     if q:
         rows = rows.filter(contains_ci("name", q))
-    if category:
+    if category is not None:
         rows = rows.filter(F.col("category") == F.lit(category))
-    order = [F.col("category").asc_nulls_last(), F.col("name").asc_nulls_last(), F.col("id").asc()]
+    order = [F.col("category").asc_nulls_first(), F.col("name").asc(), F.col("id").asc()]
     categories = active.select("category").distinct()
     return small_rank(rows, order).select("rank", "id", "name", "category", "quantity", "unit",
                                           "location"), categories

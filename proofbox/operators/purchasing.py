@@ -43,18 +43,21 @@ def parse_purchase_lines(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 def post_purchases(t: Tables, raw: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(purchase orders, their lines, ingredients after received orders).
 
-    A purchase order's total is the sum of quantity times unit cost over its valid lines; only
-    received orders get a received date and change stock and unit cost.
+    A purchase order's total is the sum of quantity times unit cost over its valid lines. Its
+    supplier, status, notes and date are those of its first valid line, should its lines disagree.
+    Only received orders get a received date and change stock and unit cost.
     """
     lines, _ = parse_purchase_lines(raw)
+    header = ["supplier_id", "status", "notes", "ordered_date"]
     orders = lines.groupBy("po_ref").agg(
-        F.first("supplier_id").alias("supplier_id"), F.first("status").alias("status"),
-        F.first("notes").alias("notes"), F.first("ordered_date").alias("ordered_date"),
+        F.min(F.struct("line_no", *header)).alias("_first"),
         F.count(F.lit(1)).cast("bigint").alias("line_count"),
         F.sum(F.col("quantity") * F.col("unit_cost")).cast("decimal(18,2)").alias("total"))
+    orders = orders.select("po_ref", *(f"_first.{c}" for c in header), "line_count", "total")
     orders = orders.withColumn("received_date", F.when(F.col("status") == RECEIVED,
                                                        F.col("ordered_date")))
-    received = lines.filter(F.col("status") == RECEIVED).groupBy("ingredient_id").agg(
+    arrived = orders.filter(F.col("status") == RECEIVED).select("po_ref", "ordered_date")
+    received = lines.drop("ordered_date").join(arrived, "po_ref").groupBy("ingredient_id").agg(
         F.sum("quantity").alias("_added"),
         F.max_by("unit_cost", F.struct("ordered_date", "po_ref", "line_no")).alias("_cost"))
     ing = t.ingredients.join(received, t.ingredients["id"] == received["ingredient_id"], "left")

@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from proofbox.operators import carts
+from proofbox.operators import carts, charges, order_flow
 from proofbox.operators import orders as oo
 from proofbox.operators import payments as pay
 from proofbox.plans import REPORT_AS_OF
-from proofbox.sources.tables import load_tables, table_path
+from proofbox.session import new_work_dir
+from proofbox.sources.snapshots import write_tables
+from proofbox.sources.tables import load_tables, read_records, table_path
 
 
 def order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,7 +19,11 @@ def order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payment_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pay.clean_ledger(load_tables(spark, data_dir))
+    """Write the clean ledger and the rejected receipts as one snapshot; returns the ledger."""
+    t = load_tables(spark, data_dir)
+    folder = new_work_dir(spark, "payment-ledger")
+    write_tables(spark, {"ledger": pay.clean_ledger(t), "rejects": pay.rejected_ledger_rows(t)}, folder)
+    return spark.read.parquet(f"{folder}/ledger.parquet")
 
 
 def payment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +31,10 @@ def payment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def settle_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pay.settle_orders(load_tables(spark, data_dir))
+    """Write the settlement of every order as a snapshot and return it."""
+    folder = new_work_dir(spark, "settled-orders")
+    write_tables(spark, {"settled_orders": pay.settle_orders(load_tables(spark, data_dir))}, folder)
+    return spark.read.parquet(f"{folder}/settled_orders.parquet")
 
 
 def payment_running_balance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,3 +87,20 @@ def price_carts(spark: SparkSession, data_dir: str) -> DataFrame:
     columns = ("kind", "name", "price", F.col("id").alias("pos"))
     return carts.price_carts(waiting, prices.filter("not coalesce(saved, false)").select(*columns),
                              prices.filter("saved").select(*columns))
+
+
+def checkout_charges(spark: SparkSession, data_dir: str) -> DataFrame:
+    requests = read_records(spark, data_dir, "inbox", "checkout_requests").select(
+        F.col("id").alias("request_id"), "order_id", "amount_type", "custom_amount")
+    return charges.checkout_charges(load_tables(spark, data_dir), requests)
+
+
+def order_stage_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage times from the status log, in which an event may have been delivered twice."""
+    events = spark.read.parquet(table_path(data_dir, "status_events")).dropDuplicates(["id"]).select(
+        F.col("id").alias("event_id"), "order_id", "status", F.col("created").alias("ts"))
+    return order_flow.order_stage_times(load_tables(spark, data_dir), events)
+
+
+def recipes_sold_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    return order_flow.recipes_sold_together(load_tables(spark, data_dir))

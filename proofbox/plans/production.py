@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from proofbox.operators import production as op
 from proofbox.plans import REPORT_AS_OF
-from proofbox.sources.tables import load_tables
+from proofbox.sources.tables import load_tables, read_records
 
 
 def shopping_list(spark: SparkSession, data_dir: str, as_of: str = REPORT_AS_OF,
@@ -55,3 +55,17 @@ def bom_unit_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_cost_margin(spark: SparkSession, data_dir: str) -> DataFrame:
     return op.order_cost_margin(load_tables(spark, data_dir))
+
+
+def production_tools(spark: SparkSession, data_dir: str) -> DataFrame:
+    return op.production_tools(load_tables(spark, data_dir), read_records(spark, data_dir, "shop_lists", "recipe_tools"),
+                               read_records(spark, data_dir, "shop_lists", "tools"))
+
+
+def tool_catalog(spark: SparkSession, data_dir: str, q: str | None = "pan", category: str | None = None) -> DataFrame:
+    return op.tool_catalog(read_records(spark, data_dir, "shop_lists", "tools"), q, category)[0]
+
+
+def tool_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The choices of the catalogue's category filter."""
+    return op.tool_catalog(read_records(spark, data_dir, "shop_lists", "tools"))[1]

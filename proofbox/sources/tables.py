@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from proofbox.sources.schemas import SCHEMAS, TABLE_NAMES
 
@@ -16,6 +17,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def read_records(spark: SparkSession, data_dir: str, name: str, record: str) -> DataFrame:
+    """The rows of one kind from a table that holds several kinds of record."""
+    return spark.read.parquet(table_path(data_dir, name)).filter(F.col("record") == record)
+
+
 class Tables:
     """Lazily loaded bundle of the domain tables of one folder: ``t.bake_orders`` etc.
 

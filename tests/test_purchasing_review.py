@@ -31,6 +31,18 @@ def test_post_purchases_rules(spark):
                    3: (Decimal("1.0000"), Decimal("0.5000"))}
 
 
+def test_the_first_line_tells_an_orders_status(spark):
+    # Made-up lines of one order that disagree on its status.
+    t = tables(spark, ingredients=[{"id": 1, "name": "Flour", "quantity": "2", "cost_per_unit": "1.0"}])
+    raw = spark.createDataFrame([
+        ("A", 1, "received", "", dt.date(2025, 6, 2), 2, "1", "10", "1.20"),
+        ("A", 1, "ordered", "", dt.date(2025, 6, 1), 1, "1", "5", "2.50")], purchasing.RAW_LINE_SCHEMA)
+    orders, _, ing = purchasing.post_purchases(t, raw)
+    (row,) = orders.collect()
+    assert (row.status, row.ordered_date, row.received_date) == ("ordered", dt.date(2025, 6, 1), None)
+    assert ing.first().quantity == Decimal("2")
+
+
 def _ts(spark):
     return tables(spark, employees=[{"id": 1, "name": "A", "active": True}, {"id": 2, "name": "B", "active": True}],
                   timesheets=[
