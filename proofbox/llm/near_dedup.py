@@ -9,7 +9,8 @@ Documents with equal sets are collapsed first. Signatures are cut into bands, an
 compared with the first one in every bucket that it shares. These candidates are confirmed on
 their full shingle sets, and union-find groups what is linked. A bucket of n documents gives n - 1
 candidates, not all pairs. Where a bucket still holds several groups, its documents are compared
-again in finer buckets, formed by two equal bands each.
+again in finer buckets, formed by two equal bands each. There a document of one group, another for
+every bucket and round, meets those of all other groups, until a round finds no link.
 """
 
 from __future__ import annotations
@@ -98,6 +99,22 @@ def bucket_pairs(rows: DataFrame) -> DataFrame:
             .select(F.col("first").alias("a"), F.col("node").alias("b")).distinct())
 
 
+def pairs_across_groups(rows: DataFrame, groups: DataFrame, turn: int) -> DataFrame:
+    """Candidates (a, b) from (bucket, node) between nodes that ``groups`` does not yet connect.
+
+    Each bucket draws one of its groups and a node of it, which meets the nodes of the others. A
+    small group is drawn as often as a large one, so that a link between both is soon found.
+    """
+    rows = (rows.join(groups.hint("shuffle_hash"), "node", "left")
+            .select("bucket", "node", F.coalesce("component", "node").alias("component")))
+    drawn = F.struct(F.xxhash64(F.lit(turn), "bucket", "component").alias("by_group"),
+                     F.xxhash64(F.lit(turn), "bucket", "node").alias("by_node"), "component", "node")
+    leaders = (rows.groupBy("bucket").agg(F.min(drawn).alias("leader"), F.min("component").alias("low"), F.max("component").alias("high"))
+               .where("low < high").select("bucket", "leader"))
+    return (rows.join(leaders, "bucket").where("component <> leader.component")
+            .select(F.least("node", "leader.node").alias("a"), F.greatest("node", "leader.node").alias("b")).distinct())
+
+
 def confirmed(pairs: DataFrame, docs: DataFrame, shingle: int, percent: int) -> DataFrame:
     """Those of the candidates whose full sets have ``percent`` of their union in common."""
     nodes = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
@@ -149,10 +166,16 @@ def mark_near_duplicates(df: DataFrame, doc_id: str = "doc_id", text: str = "tex
     finer = nodes.join(unsettled, "node", "left_semi").select("node", F.explode(F.flatten(F.transform(
         F.sequence(F.lit(1), F.lit(FINER)), lambda d: F.transform("bands", lambda x, i: F.xxhash64(
             x, F.get("bands", ((i + d) % BANDS).cast("int"))))))).alias("bucket"))
-    again = stored(bucket_pairs(finer).join(pairs, ["a", "b"], "left_anti"), "finer-candidates")
-    more = stored(confirmed(again, docs, shingle, percent), "finer-links")
-    if not more.isEmpty():
-        groups = stored(components(links.union(more)), "components")
+    finer = stored(finer, "finer-buckets")
+    turn = 0
+    while True:
+        turn += 1
+        again = stored(pairs_across_groups(finer, groups, turn).join(pairs, ["a", "b"], "left_anti"), "finer-candidates")
+        more = stored(confirmed(again, docs, shingle, percent), "finer-links")
+        if more.isEmpty():
+            break
+        pairs, links = pairs.union(again), links.union(more)
+        groups = stored(components(links), "components")
 
     named = classes.join(groups, "node", "left").select("key1", "key2", F.coalesce("component", "node").alias("component"))
     return (profile.select("doc_id", "n_shingles", "key1", "key2").join(named, ["key1", "key2"], "left")

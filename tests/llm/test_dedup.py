@@ -89,6 +89,17 @@ def test_chains_of_edited_copies_are_one_group(spark):
     assert {r.component_id for r in found} == {61} and [r.doc_id for r in found if r.kept] == [61]
 
 
+def test_buckets_are_compared_across_groups_only(spark):
+    rows = spark.createDataFrame([(7, n) for n in (1, 2, 3, 4, 5)] + [(8, 1), (8, 2), (9, 6)], "bucket long, node long")
+    groups = spark.createDataFrame([(n, 1) for n in (1, 2, 3)], "node long, component long")
+    seen = set()
+    for turn in range(40):
+        found = {(r.a, r.b) for r in near_dedup.pairs_across_groups(rows, groups, turn).collect()}
+        assert len(found) in (2, 4)
+        seen |= found
+    assert seen == {(a, b) for a in (1, 2, 3) for b in (4, 5)} | {(4, 5)}
+
+
 def test_odd_rows_have_defined_near_duplicates(odd_docs, spark):
     found = near_dedup.mark_near_duplicates(odd_docs, shingle=4).collect()
     assert len(found) == odd_docs.count()
