@@ -1,4 +1,4 @@
--- June 2025 report in long form: top items, revenue by day, labour, and profit and loss.
+-- June 2025 report in long form: top items, revenue by day, labour, expenses, and profit and loss.
 WITH ti_m AS (
   SELECT i.name, SUM(i.quantity) AS quantity, CAST(SUM(i.quantity * i.unit_price) AS DECIMAL(18,2)) AS revenue
   FROM order_items i JOIN bake_orders o ON o.id = i.order_id
@@ -58,20 +58,27 @@ WITH ti_m AS (
 ), cnt AS (
   SELECT COUNT(*) AS order_count FROM bake_orders
   WHERE status != 'cancelled' AND (created >= TIMESTAMPTZ '2025-06-01 00:00:00+00' OR pickup_date >= DATE '2025-06-01')
+), ex AS (
+  SELECT category, CAST(SUM(amount) AS DECIMAL(18,2)) AS total, COUNT(*) AS expenses
+  FROM spending WHERE record = 'expenses' AND date >= DATE '2025-06-01' GROUP BY category
 ), pl AS (
   SELECT CASE WHEN net.net_receipts = 0 THEN booked.order_totals ELSE net.net_receipts END AS revenue,
          CASE WHEN net.net_receipts = 0 THEN 'orders' ELSE 'receipts' END AS revenue_source,
-         cnt.order_count, (SELECT CAST(COALESCE(SUM(cost), 0) AS DECIMAL(18,2)) FROM lab) AS labour_cost
+         cnt.order_count, (SELECT CAST(COALESCE(SUM(cost), 0) AS DECIMAL(18,2)) FROM lab) AS labour_cost,
+         (SELECT CAST(COALESCE(SUM(total), 0) AS DECIMAL(18,2)) FROM ex) AS expenses
   FROM net, booked, cnt
 )
 SELECT 'top_items' AS section, rank, name AS label, CAST(NULL AS DATE) AS day, quantity,
        CAST(NULL AS DECIMAL(18,2)) AS hours, revenue AS amount, pct, CAST(NULL AS VARCHAR) AS note FROM ti
 UNION ALL SELECT 'revenue_by_day', NULL, NULL, day, NULL, NULL, amount, pct, source FROM rd
 UNION ALL SELECT 'labour', rank, name, NULL, NULL, hours, cost, NULL, NULL FROM lab
+UNION ALL SELECT 'expenses', CAST(ROW_NUMBER() OVER (ORDER BY total DESC NULLS LAST, category NULLS LAST) AS INTEGER) AS rank, category, NULL, expenses, NULL, total,
+       CAST(CASE WHEN best <= 0 THEN 0 ELSE (CAST(total * 100 AS BIGINT) * 100) // CAST(best * 100 AS BIGINT) END AS INTEGER) AS pct, NULL
+  FROM ex, (SELECT MAX(total) AS best FROM ex)
 UNION ALL SELECT 'profit_and_loss', 1, 'revenue', NULL, NULL, NULL, revenue, NULL, revenue_source FROM pl
 UNION ALL SELECT 'profit_and_loss', 2, 'order_count', NULL, order_count, NULL, NULL, NULL, NULL FROM pl
 UNION ALL SELECT 'profit_and_loss', 3, 'average_order', NULL, NULL, NULL,
        CAST(CASE WHEN order_count > 0 THEN ROUND(CAST(revenue AS DECIMAL(38,10)) / order_count, 2) ELSE 0 END AS DECIMAL(18,2)), NULL, NULL FROM pl
-UNION ALL SELECT 'profit_and_loss', 4, 'expenses', NULL, NULL, NULL, CAST(0 AS DECIMAL(18,2)), NULL, NULL FROM pl
+UNION ALL SELECT 'profit_and_loss', 4, 'expenses', NULL, NULL, NULL, expenses, NULL, NULL FROM pl
 UNION ALL SELECT 'profit_and_loss', 5, 'labour_cost', NULL, NULL, NULL, labour_cost, NULL, NULL FROM pl
-UNION ALL SELECT 'profit_and_loss', 6, 'profit', NULL, NULL, NULL, CAST(revenue - labour_cost AS DECIMAL(18,2)), NULL, NULL FROM pl
+UNION ALL SELECT 'profit_and_loss', 6, 'profit', NULL, NULL, NULL, CAST(revenue - expenses - labour_cost AS DECIMAL(18,2)), NULL, NULL FROM pl

@@ -1,4 +1,4 @@
--- Month-to-date (from 2025-06-01) profit and loss without an expenses table.
+-- Month-to-date (from 2025-06-01) profit and loss.
 WITH net AS (
   SELECT CAST(COALESCE(SUM(amount), 0) AS DECIMAL(18,2)) AS net_receipts FROM receipts
   WHERE created >= TIMESTAMPTZ '2025-06-01 00:00:00+00'
@@ -24,14 +24,17 @@ WITH net AS (
   SELECT CAST(COALESCE(SUM(ROUND(CAST(COALESCE(ROUND(CAST(p.us AS DECIMAL(38,0)) / 3600000000, 2), 0) AS DECIMAL(18,2))
                              * COALESCE(e.hourly_rate, 0), 2)), 0) AS DECIMAL(18,2)) AS labour_cost
   FROM employees e LEFT JOIN per p ON p.employee_id = e.id WHERE e.active
+), spent AS (
+  SELECT CAST(COALESCE(SUM(amount), 0) AS DECIMAL(18,2)) AS expenses
+  FROM spending WHERE record = 'expenses' AND date >= DATE '2025-06-01'
 ), r AS (
   SELECT net.net_receipts, CASE WHEN net.net_receipts = 0 THEN booked.order_totals ELSE net.net_receipts END AS revenue,
          CASE WHEN net.net_receipts = 0 THEN 'orders' ELSE 'receipts' END AS revenue_source,
-         cnt.order_count, lab.labour_cost
-  FROM net, booked, cnt, lab
+         cnt.order_count, lab.labour_cost, spent.expenses
+  FROM net, booked, cnt, lab, spent
 )
 SELECT DATE '2025-06-01' AS month_start, revenue, revenue_source, net_receipts, order_count,
        CAST(CASE WHEN order_count > 0 THEN ROUND(CAST(revenue AS DECIMAL(38,10)) / order_count, 2) ELSE 0 END AS DECIMAL(18,2)) AS average_order,
-       CAST(0 AS DECIMAL(18,2)) AS expenses, labour_cost,
-       CAST(revenue - labour_cost AS DECIMAL(18,2)) AS profit
+       expenses, labour_cost,
+       CAST(revenue - expenses - labour_cost AS DECIMAL(18,2)) AS profit
 FROM r
