@@ -1,18 +1,6 @@
 -- Stock used per bill-of-materials line each time an order enters production.
 WITH ev AS (
-SELECT o.id * 8 + s.step AS event_id, o.id AS order_id, s.status,
-       o.created + to_hours(s.step + 1) AS ts
-FROM bake_orders o, LATERAL (
-  SELECT generate_subscripts(p, 1) - 1 AS step, unnest(p) AS status
-  FROM (SELECT CASE o.status
-      WHEN 'pending' THEN ['pending']
-      WHEN 'confirmed' THEN ['pending', 'confirmed']
-      WHEN 'in_production' THEN ['pending', 'confirmed', 'in_production']
-      WHEN 'ready' THEN ['pending', 'confirmed', 'in_production', 'ready']
-      WHEN 'delivered' THEN ['pending', 'confirmed', 'in_production', 'ready', 'delivered']
-      WHEN 'cancelled' THEN ['pending', 'cancelled']
-      ELSE ['pending', o.status] END AS p)
-) s
+  SELECT DISTINCT id AS event_id, order_id, status, created AS ts FROM status_events
 ), v AS (
   SELECT * FROM ev WHERE status IN ('pending', 'confirmed', 'in_production', 'ready', 'delivered', 'cancelled')
 ), w AS (

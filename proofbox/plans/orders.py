@@ -11,7 +11,7 @@ from proofbox.operators import payments as pay
 from proofbox.plans import REPORT_AS_OF
 from proofbox.session import new_work_dir
 from proofbox.sources.snapshots import write_tables
-from proofbox.sources.tables import load_tables, read_records, table_path
+from proofbox.sources.tables import load_tables, read_records, status_events, table_path
 
 
 def order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,8 +97,7 @@ def checkout_charges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_stage_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage times from the status log, in which an event may have been delivered twice."""
-    events = spark.read.parquet(table_path(data_dir, "status_events")).dropDuplicates(["id"]).select(
-        F.col("id").alias("event_id"), "order_id", "status", F.col("created").alias("ts"))
+    events = status_events(spark.read.parquet(table_path(data_dir, "status_events")).dropDuplicates(["id"]))
     return order_flow.order_stage_times(load_tables(spark, data_dir), events)
 
 

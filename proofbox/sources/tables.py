@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +25,21 @@ def read_records(spark: SparkSession, data_dir: str, name: str, record: str) ->
     return spark.read.parquet(table_path(data_dir, name)).filter(F.col("record") == record)
 
 
+def status_events(df: DataFrame) -> DataFrame:
+    """Rows of the status log, stored or streamed, under the names that the order jobs use."""
+    return df.select(F.col("id").alias("event_id"), "order_id", "status", F.col("created").alias("ts"))
+
+
+def unless_missing(read: Callable[[], DataFrame]) -> DataFrame | None:
+    """What ``read`` returns, or None where its path does not exist. Other errors are raised."""
+    try:
+        return read()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 class Tables:
     """Lazily loaded bundle of the domain tables of one folder: ``t.bake_orders`` etc.
 

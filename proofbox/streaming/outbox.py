@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from proofbox.functions.columns import has_text, norm_email
 from proofbox.operators import lifecycle, payments
-from proofbox.sources.tables import Tables
+from proofbox.sources.tables import Tables, unless_missing
 from proofbox.streaming.runner import per_batch_writer, read_batches, run_available
 
 SLOW_SECONDS = 3.0
@@ -59,11 +59,8 @@ def receipt_batch_writer(t: Tables, work: str):
     write_ledger, write_outbox = per_batch_writer(ledger_dir), per_batch_writer(outbox_dir)
 
     def earlier(batch_id: int) -> DataFrame | None:
-        try:
-            prior = read_batches(spark, ledger_dir)
-        except Exception:  # no batch has written its ledger rows yet
-            return None
-        return prior.filter(F.col("batch_id") < batch_id).drop("batch_id")
+        prior = unless_missing(lambda: read_batches(spark, ledger_dir))
+        return None if prior is None else prior.filter(F.col("batch_id") < batch_id).drop("batch_id")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = (batch.join(orders.select("order_id"), "order_id", "left_semi")
@@ -132,10 +129,10 @@ def request_alerts(requests: DataFrame, slow_seconds: float = SLOW_SECONDS) -> D
     so it runs in append mode with no state to keep."""
     slow = requests.filter(F.col("elapsed_seconds") > F.lit(slow_seconds)).select(
         "request_id", "ts", F.lit("slow").alias("kind"), "method", "path",
-        F.format_string("Slow request: %s %s took %ss", F.col("method"), F.col("path"),
-                        F.round("elapsed_seconds", 2).cast("string")).alias("message"),
+        F.concat_ws(" ", F.lit("Slow request:"), "method", "path", F.lit("took"),
+                    F.concat(F.round("elapsed_seconds", 2).cast("string"), F.lit("s"))).alias("message"),
         F.round("elapsed_seconds", 2).alias("elapsed_seconds"))
-    errors = requests.filter(F.col("status") == ERROR_STATUS).select(
+    errors = requests.filter(F.col("status") >= ERROR_STATUS).select(
         "request_id", "ts", F.lit("error").alias("kind"), "method", "path",
         F.substring(F.coalesce("error", F.lit("")), 1, ERROR_TEXT_LIMIT).alias("message"),
         F.round("elapsed_seconds", 2).alias("elapsed_seconds"))

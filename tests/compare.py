@@ -15,7 +15,7 @@ from proofbox.sources.schemas import TABLE_NAMES
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in (*TABLE_NAMES, "shop_lists", "spending", "status_events"):
+    for name in (*TABLE_NAMES, "shop_lists", "spending", "status_events", "inbox"):
         path = os.path.join(data_dir, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con

@@ -102,3 +102,10 @@ def test_status_outbox_drops_repeated_deliveries_across_restart(spark, tmp_path)
     got = sorted((r.event_id, r.channel, r.recipient) for r in read_batches(spark, f"{work}/out").collect())
     assert got == [(1, "customer", "ann@x.com"), (2, "customer", "ann@x.com"), (2, "operations", None),
                    (3, "operations", None), (4, "operations", None)]
+
+
+@pytest.mark.parametrize("name", ["status_transitions", "production_usage", "status_outbox", "request_alerts"])
+@pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
+def test_jobs_over_stored_logs_match_reference_sql(spark, request, name, folder):
+    data = request.getfixturevalue(folder)
+    assert assert_same(getattr(plans, name)(spark, data), duck(data), reference_sql(name)) > 0
