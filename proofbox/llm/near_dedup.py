@@ -8,9 +8,12 @@ cannot change it, so that long texts stop after a few.
 Documents with equal sets are collapsed first. Signatures are cut into bands, and each document is
 compared with the first one in every bucket that it shares. These candidates are confirmed on
 their full shingle sets, and union-find groups what is linked. A bucket of n documents gives n - 1
-candidates, not all pairs. Where a bucket still holds several groups, its documents are compared
-again in finer buckets, formed by two equal bands each. There a document of one group, another for
-every bucket and round, meets those of all other groups, until a round finds no link.
+candidates, not all pairs. Where a bucket still holds several groups, a document of one of them,
+another for every bucket and round, meets those of all others, as long as that joins many groups.
+
+Whatever documents then share a bucket but no group are all compared, in blocks: first by their
+signatures, and where these are alike enough, on the full sets. So each pair that shares a bucket
+is either compared or already in one group.
 """
 
 from __future__ import annotations
@@ -29,8 +32,11 @@ from proofbox.llm.text import mix, shingle_sets, text_slices
 #: Two documents of similarity 0.8 miss each other in all bands once in 300,000 times.
 BANDS, ROWS = 42, 6
 SLOTS = BANDS * ROWS
-#: Each band is paired with so many others to form the finer buckets.
-FINER = 6
+#: Documents of a block, all of which are compared with all of another block.
+BLOCK = 128
+#: Signatures may agree in so many standard deviations less than linked documents do on average.
+#: A pair of similarity 0.8 falls below that about once in a million times.
+SPREAD = 5
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _RANK_BITS = 24
@@ -76,20 +82,23 @@ def band_hashes(signature: np.ndarray, rows: int = ROWS) -> np.ndarray:
 
 
 def profiles(docs: DataFrame, shingle: int) -> DataFrame:
-    """Set size, a 128-bit key of the whole set, and the band hashes of every (doc_id, text)."""
+    """Set size, a 128-bit key of the whole set, the band hashes, and the last byte of each slot of
+    the signature (``sketch``), for every (doc_id, text)."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text", max_bytes=1 << 20):
             sets = shingle_sets(batch.column("text").to_pylist(), shingle)
-            bands = band_hashes(signatures(sets))
+            signature = signatures(sets)
+            bands = band_hashes(signature)
             keys = [np.array([mix(s ^ np.uint64(c)).sum() for s in sets], np.uint64).view(np.int64) for c in (0, 0x5851F42D4C957F2D)]
             offsets = np.arange(len(sets) + 1, dtype=np.int32) * BANDS
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), *map(pa.array, keys),
-                pa.ListArray.from_arrays(offsets, pa.array(bands.ravel()))],
-                names=["doc_id", "n_shingles", "key1", "key2", "bands"])
+                pa.ListArray.from_arrays(offsets, pa.array(bands.ravel())),
+                pa.array([row.tobytes() for row in signature.astype(np.uint8)], pa.binary())],
+                names=["doc_id", "n_shingles", "key1", "key2", "bands", "sketch"])
 
-    return docs.mapInArrow(run, "doc_id long, n_shingles long, key1 long, key2 long, bands array<long>")
+    return docs.mapInArrow(run, "doc_id long, n_shingles long, key1 long, key2 long, bands array<long>, sketch binary")
 
 
 def bucket_pairs(rows: DataFrame) -> DataFrame:
@@ -115,6 +124,52 @@ def pairs_across_groups(rows: DataFrame, groups: DataFrame, turn: int) -> DataFr
             .select(F.least("node", "leader.node").alias("a"), F.greatest("node", "leader.node").alias("b")).distinct())
 
 
+def blocks(rows: DataFrame, groups: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The documents of every bucket of (bucket, node) with several groups, in blocks of about BLOCK.
+
+    A group that fills a block has blocks of its own (``whole``), which need not meet each other.
+    """
+    rows = rows.join(groups.hint("shuffle_hash"), "node", "left").withColumn("component", F.coalesce("component", "node"))
+    shares = rows.groupBy("bucket", "component").agg(F.count("*").alias("n"))
+    small = F.sum(F.when(F.col("n") < BLOCK, F.col("n")).otherwise(0))
+    mixed = shares.groupBy("bucket").agg(F.count("*").alias("n_groups"), small.alias("n_small")).where("n_groups > 1")
+    whole = F.col("n") >= BLOCK
+    block = F.struct(whole.alias("whole"), F.when(whole, F.col("component")).otherwise(0).alias("component"), F.pmod(
+        F.xxhash64("node"), F.ceil(F.when(whole, F.col("n")).otherwise(F.col("n_small")) / BLOCK)).alias("part"))
+    return (rows.join(shares, ["bucket", "component"]).join(mixed, "bucket").select("bucket", "node", "component", block.alias("block"))
+            .join(nodes.select("node", "sketch"), "node")
+            .groupBy("bucket", "block").agg(F.collect_list(F.struct("node", "component", "sketch")).alias("members")))
+
+
+def alike_across_groups(packed: DataFrame, percent: int) -> DataFrame:
+    """Candidates (a, b): all pairs of documents from ``blocks`` that share a bucket but no group, and
+    whose signatures agree as those of linked documents do."""
+    share = percent / 100
+    least = SLOTS * share - SPREAD * (SLOTS * share * (1 - share)) ** 0.5
+
+    def side(name: str) -> DataFrame:
+        return packed.select("bucket", F.col("block").alias(f"block_{name}"), *(
+            F.col(f"members.{c}").alias(f"{c}_{name}") for c in ("node", "component", "sketch")))
+
+    met = side("a").join(side("b"), "bucket").where(
+        "block_a <= block_b and not (block_a.whole and block_b.whole and block_a.component = block_b.component)")
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [np.zeros((2, 0), np.int64)]
+            for i in range(batch.num_rows):
+                (node_a, group_a, sketch_a), (node_b, group_b, sketch_b) = (
+                    (*(batch.column(f"{c}_{x}")[i].values.to_numpy() for c in ("node", "component")),
+                     np.frombuffer(b"".join(batch.column(f"sketch_{x}")[i].as_py()), np.uint8).reshape(-1, SLOTS)) for x in "ab")
+                equal = np.count_nonzero(sketch_a[:, None] == sketch_b[None], axis=2)
+                a, b = np.nonzero((equal >= least) & (group_a[:, None] != group_b[None]))
+                found.append(np.sort([node_a[a], node_b[b]], axis=0))
+            pairs = np.unique(np.concatenate(found, axis=1), axis=1)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], names=["a", "b"])
+
+    return met.drop("bucket", "block_a", "block_b").mapInArrow(run, "a long, b long").distinct()
+
+
 def confirmed(pairs: DataFrame, docs: DataFrame, shingle: int, percent: int) -> DataFrame:
     """Those of the candidates whose full sets have ``percent`` of their union in common."""
     nodes = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
@@ -153,30 +208,25 @@ def mark_near_duplicates(df: DataFrame, doc_id: str = "doc_id", text: str = "tex
     full = profile.where("n_shingles > 0 and doc_id is not null")
     classes = stored(full.groupBy("key1", "key2").agg(F.min("doc_id").alias("node")), "set-classes")
     nodes = stored(full.withColumnRenamed("doc_id", "node").join(classes, ["key1", "key2", "node"], "left_semi")
-                   .select("node", "bands"), "set-bands")
+                   .select("node", "bands", "sketch"), "set-bands")
     rows = nodes.select("node", F.explode("bands").alias("bucket"))
     pairs = stored(bucket_pairs(rows), "candidates")
     links = stored(confirmed(pairs, docs, shingle, percent), "confirmed-links")
     groups = stored(components(links), "components")
 
-    # Buckets that still hold several groups: compare their documents again, two bands at a time.
-    open_rows = rows.join(groups, "node", "left").select("node", "bucket", F.coalesce("component", "node").alias("component"))
-    mixed = open_rows.groupBy("bucket").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
-    unsettled = open_rows.join(mixed.where("n > 2 and low < high"), "bucket").select("node").distinct()
-    finer = nodes.join(unsettled, "node", "left_semi").select("node", F.explode(F.flatten(F.transform(
-        F.sequence(F.lit(1), F.lit(FINER)), lambda d: F.transform("bands", lambda x, i: F.xxhash64(
-            x, F.get("bands", ((i + d) % BANDS).cast("int"))))))).alias("bucket"))
-    finer = stored(finer, "finer-buckets")
-    turn = 0
-    while True:
+    turn, going = 0, True
+    while going:
         turn += 1
-        again = stored(pairs_across_groups(finer, groups, turn).join(pairs, ["a", "b"], "left_anti"), "finer-candidates")
-        more = stored(confirmed(again, docs, shingle, percent), "finer-links")
-        if more.isEmpty():
-            break
+        again = stored(pairs_across_groups(rows, groups, turn).join(pairs, ["a", "b"], "left_anti"), "further-candidates")
+        more = stored(confirmed(again, docs, shingle, percent), "further-links")
+        going = 100 * more.count() > again.count()  # fewer links are left to the comparison of all pairs
         pairs, links = pairs.union(again), links.union(more)
         groups = stored(components(links), "components")
 
+    packed = stored(blocks(rows, groups, nodes), "blocks")
+    rest = stored(alike_across_groups(packed, percent).join(pairs, ["a", "b"], "left_anti"), "last-candidates")
+    groups = stored(components(links.union(confirmed(rest, docs, shingle, percent))), "components")
+
     named = classes.join(groups, "node", "left").select("key1", "key2", F.coalesce("component", "node").alias("component"))
     return (profile.select("doc_id", "n_shingles", "key1", "key2").join(named, ["key1", "key2"], "left")
             .select("doc_id", "n_shingles",

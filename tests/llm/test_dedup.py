@@ -100,6 +100,18 @@ def test_buckets_are_compared_across_groups_only(spark):
     assert seen == {(a, b) for a in (1, 2, 3) for b in (4, 5)} | {(4, 5)}
 
 
+def test_no_link_is_lost_in_a_large_family_of_edited_copies(spark):
+    random = np.random.default_rng(1)
+    rows = []
+    for i in range(700):  # most copies are too unlike each other, so that links are few
+        words = [f"w{k}" for k in range(304)]
+        for k in random.choice(304, 6, replace=False):
+            words[k] = f"changed{i}x{k}"
+        rows.append((i, " ".join(words)))
+    found = near_dedup.mark_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == brute_force_groups(rows, 5)
+
+
 def test_odd_rows_have_defined_near_duplicates(odd_docs, spark):
     found = near_dedup.mark_near_duplicates(odd_docs, shingle=4).collect()
     assert len(found) == odd_docs.count()
