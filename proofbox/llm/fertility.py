@@ -4,7 +4,7 @@ A tokeniser needs few tokens for text like that which its vocabulary was made fr
 the characters for each token, the share of tokens that stand for single bytes, and the entropy of
 the tokens. What is usual differs by language and, for the entropy, by length. So each language has
 its own bands for texts of about one length, taken from all such documents; a document outside a
-band is rejected.
+band is rejected. No language is judged by what is usual in another.
 """
 
 from __future__ import annotations
@@ -35,7 +35,6 @@ REACH = 2.0
 LEAST = {"chars_per_token": 0.2, "byte_share": 0.05, "token_entropy": 0.3}
 #: Documents that it takes to tell what is usual.
 ENOUGH = 20
-ALL_LANGUAGES = "*"
 
 
 class Vocabulary:
@@ -145,16 +144,19 @@ def length_class(n_words: Column) -> Column:
 
 def bands(measured: DataFrame) -> DataFrame:
     """The lowest and highest usual value of each measure, by __lang and __size, from all documents
-    that pass the base rules; and the same for all languages together. Only groups of ENOUGH
-    documents have bands."""
+    that pass the base rules. Groups of under ENOUGH documents take in those of the next shorter and
+    next longer class of their language; where these are too few as well, there are no bands."""
     limits = [F.count("*").alias("n")]
     for name, least in LEAST.items():
         q = F.percentile_approx(name, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), 1000)
         reach = F.greatest(F.lit(least), REACH * (q[2] - q[0]))
         limits += [(q[1] - reach).alias(f"{name}_low"), (q[1] + reach).alias(f"{name}_high")]
     passed = measured.where(~F.col("base_failed")).select("__lang", "__size", *LEAST)
-    both = passed.withColumn("__lang", F.explode(F.array("__lang", F.lit(ALL_LANGUAGES))))
-    return both.groupBy("__lang", "__size").agg(*limits).where(F.col("n") >= ENOUGH).drop("n")
+    groups = passed.groupBy("__lang", "__size").agg(F.count("*").alias("n"))
+    nearby = F.when(F.col("n") >= ENOUGH, F.array("__size")).otherwise(F.array(F.col("__size") - 1, "__size", F.col("__size") + 1))
+    sources = groups.select("__lang", F.col("__size").alias("__for"), F.explode(nearby).alias("__size"))
+    return (passed.join(F.broadcast(sources), ["__lang", "__size"]).drop("__size").withColumnRenamed("__for", "__size")
+            .groupBy("__lang", "__size").agg(*limits).where(F.col("n") >= ENOUGH).drop("n"))
 
 
 def judge(df: DataFrame, model: str, text: str = "text", lang: str = "lang") -> DataFrame:
@@ -162,9 +164,9 @@ def judge(df: DataFrame, model: str, text: str = "text", lang: str = "lang") ->
 
     The base rules reject texts of under 10 words and those with more than a fifth of their words
     in repeated windows. What passes them is kept if its characters for each token, byte share and
-    token entropy lie within the bands of its language and length. Where a language has too few
-    such documents the bands of all languages hold, and where those are too few it is kept. Null
-    texts fail the base rules. Columns already named as an added one are replaced.
+    token entropy lie within the bands of its language and length, or if its language has too few
+    documents of about that length to have bands. Null texts fail the base rules. Columns already
+    named as an added one are replaced.
     """
     kept = [c for c in df.columns if c not in (text, "base_failed", "kept")]
     source = df.select(*(F.col(f"`{c}`") for c in kept), language(F.col(f"`{lang}`")).alias("__lang"), F.col(f"`{text}`"))
@@ -174,11 +176,9 @@ def judge(df: DataFrame, model: str, text: str = "text", lang: str = "lang") ->
     measured = stored(measured, "text-measures")
     limits = stored(bands(measured).coalesce(1), "bands")  # a row for each language and length: small enough to broadcast
     own = limits.select("__lang", "__size", F.struct(*(c for c in limits.columns if c[:2] != "__")).alias("__own"))
-    common = own.where(F.col("__lang") == ALL_LANGUAGES).select("__size", F.col("__own").alias("__common"))
-    judged = measured.join(own, ["__lang", "__size"], "left").join(common, "__size", "left")
-    band = F.coalesce("__own", "__common")
+    judged = measured.join(own, ["__lang", "__size"], "left")
     within = F.lit(True)
     for name in LEAST:
-        within = within & F.col(name).between(band[f"{name}_low"], band[f"{name}_high"])
+        within = within & F.col(name).between(F.col("__own")[f"{name}_low"], F.col("__own")[f"{name}_high"])
     return (judged.withColumn("kept", ~F.col("base_failed") & F.coalesce(within, F.lit(True)))
-            .drop("__lang", "__size", "__own", "__common"))
+            .drop("__lang", "__size", "__own"))

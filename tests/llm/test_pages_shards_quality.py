@@ -98,6 +98,15 @@ def test_symbol_noise_is_rejected_and_prose_kept(spark, vocabularies):
     assert np.mean([r.kept for r in verdicts if r.doc_id % 20 == 0]) < 0.1
 
 
+def test_rare_languages_are_not_judged_by_common_ones(spark):
+    def row(lang, size, value):
+        return lang, size, False, value, 0.0, 5.0
+    rows = [row("en", 12, 4.5)] * 100 + [row("fi", 12, 2.0)] * 3 + [row("el", 12, 1.5)] * 15 + [row("el", 13, 1.5)] * 15
+    measured = spark.createDataFrame(rows, "__lang string, __size int, base_failed boolean, chars_per_token double, byte_share double, token_entropy double")
+    found = {(r["__lang"], r["__size"]): (r.chars_per_token_low, r.chars_per_token_high) for r in fertility.bands(measured).collect()}
+    assert found == {("en", 12): pytest.approx((4.3, 4.7)), ("el", 12): pytest.approx((1.3, 1.7)), ("el", 13): pytest.approx((1.3, 1.7))}
+
+
 @pytest.fixture(scope="module")
 def labelled(spark):
     """Invented texts; the insults of one class are made-up words that share a stem."""
