@@ -12,7 +12,8 @@ a score.
 
 Because the shared part is the same for both classes, the difference is a constant for every known
 run of letters, and for every known context followed by an unseen letter. The model is these two
-tables.
+tables. Up to MAX_RUNS runs they are held in memory; longer ones stay tables in Spark, which the
+words of the texts are joined to. The scores are the same.
 """
 
 from __future__ import annotations
@@ -25,17 +26,18 @@ from math import log
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from proofbox.llm.storage import stored
 from proofbox.llm.text import mix, split_words, text_slices
 
 ORDER = 5
 DISCOUNT = 0.75
 BEFORE, AFTER = "\x02", "\x03"
 
-#: Most runs of letters that a model holds, the most frequent ones: under 100 MB on the driver.
+#: Most runs of letters that a model holds in memory: under 100 MB on the driver.
 MAX_RUNS = 1_000_000
 #: Most labelled texts that the logistic curve is fitted on.
 MAX_CURVE_TEXTS = 20_000
@@ -43,13 +45,21 @@ MAX_CURVE_TEXTS = 20_000
 
 @dataclass
 class Model:
-    """Sorted hashes of letter runs and of contexts, with the evidence of each, and the curve."""
+    """Sorted hashes of letter runs and of contexts, with the evidence of each, and the curve. Where
+    they are too many for memory, ``table`` has them all as (run, evidence)."""
 
     runs: np.ndarray
     run_evidence: np.ndarray
     contexts: np.ndarray
     context_evidence: np.ndarray
     curve: np.ndarray
+    table: DataFrame | None = None
+
+
+def _runs(word: str) -> Column:
+    """The runs of ORDER letters of the words in a column, one for each letter and one for the end."""
+    padded = F.concat(F.lit(BEFORE * (ORDER - 1)), word, F.lit(AFTER))
+    return F.transform(F.sequence(F.lit(1), F.char_length(padded) - (ORDER - 1)), lambda i: F.substring(padded, i, F.lit(ORDER)))
 
 
 def count_runs(labelled: DataFrame) -> DataFrame:
@@ -57,10 +67,7 @@ def count_runs(labelled: DataFrame) -> DataFrame:
     the columns text and toxic (0 or 1)."""
     words = (labelled.select("toxic", F.explode(F.split(F.lower("text"), r"[\x20\x09-\x0D]+")).alias("word"))
              .where("word <> ''").groupBy("word", "toxic").agg(F.count("*").alias("n")))
-    padded = F.concat(F.lit(BEFORE * (ORDER - 1)), "word", F.lit(AFTER))
-    runs = words.select("toxic", "n", padded.alias("word")).select("toxic", "n", F.explode(F.transform(
-        F.sequence(F.lit(1), F.char_length("word") - (ORDER - 1)),
-        lambda i: F.substring(F.col("word"), i, ORDER))).alias("run"))
+    runs = words.select("toxic", "n", F.explode(_runs("word")).alias("run"))
     return runs.groupBy("run").agg(F.sum(F.when(F.col("toxic") == 0, F.col("n")).otherwise(0)).alias("ordinary"),
                                    F.sum(F.when(F.col("toxic") == 1, F.col("n")).otherwise(0)).alias("toxic"))
 
@@ -107,6 +114,30 @@ def evidence_tables(counts: list[tuple[str, int, int]]) -> tuple[dict[str, float
     return runs, contexts
 
 
+def evidence_table(counts: DataFrame) -> DataFrame:
+    """What evidence_tables gives, as one table (run, evidence) from counts of any number."""
+    level, shared = counts, {}
+    for size in range(ORDER - 1, 0, -1):
+        level = shared[size] = stored(level.groupBy(F.substring("run", 2, size).alias("run")).agg(F.count("*").alias("n")), "shared-runs")
+    below = None
+    for size in range(1, ORDER):
+        level = shared[size].withColumn("context", F.substring("run", 1, size - 1)).withColumn("ending", F.substring("run", 2, size))
+        level = level.join(level.groupBy("context").agg(F.sum("n").alias("total"), F.count("*").alias("kinds")), "context")
+        level = level.withColumn("below", F.lit(1 / 256)) if below is None else level.join(below, "ending")
+        p = (F.greatest(F.col("n") - DISCOUNT, F.lit(0.0)) + DISCOUNT * F.col("kinds") * F.col("below")) / F.col("total")
+        below = stored(level.select(F.col("run").alias("ending"), p.alias("below")), "backoff")
+
+    runs = counts.withColumn("context", F.substring("run", 1, ORDER - 1)).withColumn("ending", F.substring("run", 2, ORDER))
+    classes = ("ordinary", "toxic")
+    contexts = stored(runs.groupBy("context").agg(
+        *(F.sum(c).alias(f"{c}_seen") for c in classes),
+        *(F.count(F.when(F.col(c) > 0, 1)).alias(f"{c}_kinds") for c in classes)), "contexts")
+    rest = {c: F.when(F.col(f"{c}_seen") > 0, DISCOUNT * F.col(f"{c}_kinds") / F.col(f"{c}_seen")).otherwise(1.0) for c in classes}
+    p = {c: F.when(F.col(c) > 0, (F.col(c) - DISCOUNT) / F.col(f"{c}_seen")).otherwise(0.0) + rest[c] * F.col("below") for c in classes}
+    known = runs.join(contexts, "context").join(below, "ending").select("run", F.log(p["toxic"] / p["ordinary"]).alias("evidence"))
+    return stored(known.union(contexts.select("context", F.log(rest["toxic"] / rest["ordinary"]))), "evidence")
+
+
 def _hashes(letters: np.ndarray, size: int) -> np.ndarray:
     """For each position the hash of the ``size`` letters that end there."""
     out = np.zeros(len(letters), np.uint64)
@@ -195,10 +226,11 @@ def fit(labelled: DataFrame, max_runs: int = MAX_RUNS, max_curve_texts: int = MA
     labelled = (labelled.select("text", F.col("toxic").cast("int").alias("toxic"))
                 .where("text is not null and toxic in (0, 1)"))
     part = F.pmod(F.xxhash64("text"), F.lit(4))
-    counts = count_runs(labelled.where(part != 0)).orderBy(F.desc(F.col("ordinary") + F.col("toxic")), "run").limit(max_runs)
-    table = counts.toArrow()
+    counts = stored(count_runs(labelled.where(part != 0)), "letter-runs")
+    large = counts.count() > max_runs
+    table = (counts.limit(0) if large else counts).toArrow()
     runs, contexts = evidence_tables(list(zip(*(table[c].to_pylist() for c in ("run", "ordinary", "toxic")))))
-    model = Model(*_table(runs, ORDER), *_table(contexts, ORDER - 1), np.zeros(3))
+    model = Model(*_table(runs, ORDER), *_table(contexts, ORDER - 1), np.zeros(3), evidence_table(counts) if large else None)
     sample = labelled.where(part == 0).orderBy(F.xxhash64(F.lit("curve"), "text")).limit(max_curve_texts)
     seen = _measure(sample, model).select("toxic", "mean_evidence", "strongest_evidence").toArrow()
     y = seen["toxic"].to_numpy().astype(float)
@@ -211,6 +243,8 @@ def _measure(df: DataFrame, model: Model, text: str = "text") -> DataFrame:
     added = ("mean_evidence", "strongest_evidence", "toxicity")
     kept = [c for c in df.columns if c not in (text, *added)]
     source = df.select(*(F.col(f"`{c}`") for c in (*kept, text)))
+    if model.table is not None:
+        return _measure_by_joins(source, model, text)
     schema = T.StructType([*(df.schema[c] for c in (*kept, text)), *(T.StructField(c, T.DoubleType()) for c in added)])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -223,6 +257,36 @@ def _measure(df: DataFrame, model: Model, text: str = "text") -> DataFrame:
     return source.mapInArrow(run, schema)
 
 
+def _measure_by_joins(df: DataFrame, model: Model, text: str) -> DataFrame:
+    """The same figures, with the evidence of each distinct word worked out from ``model.table``."""
+    texts = stored(df.withColumn("__row", F.monotonically_increasing_id()), "numbered-texts")
+
+    def count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, text):
+            bounds, coded = split_words(pc.utf8_lower(pc.fill_null(batch.column(text), "")))
+            owner = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+            own, n = np.unique(owner << 32 | coded.indices.to_numpy().astype(np.int64), return_counts=True)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("__row").take(pa.array(own >> 32)), coded.dictionary.take(pa.array(own & 0xFFFFFFFF)).cast(pa.string()),
+                 pa.array(n.astype(np.int64))], names=["__row", "word", "n"])
+
+    words = stored(texts.select("__row", F.col(f"`{text}`")).mapInArrow(count_words, "__row long, word string, n long")
+                   .where("word <> ''"), "words")
+    runs = words.select("word").distinct().select("word", F.explode(_runs("word")).alias("run"))
+    contexts = model.table.select(F.col("run").alias("context"), F.col("evidence").alias("unseen"))
+    known = (runs.withColumn("context", F.substring("run", 1, ORDER - 1)).join(model.table, "run", "left").join(contexts, "context", "left")
+             .groupBy("word").agg(F.sum(F.coalesce("evidence", "unseen", F.lit(0.0))).alias("evidence")))
+    found = words.join(known, "word").groupBy("__row").agg(
+        (F.sum(F.col("n") * F.col("evidence")) / F.sum("n")).alias("mean_evidence"),
+        F.greatest(F.max("evidence"), F.lit(0.0)).alias("strongest_evidence"))
+    mean, strongest = (F.coalesce(c, F.lit(0.0)) for c in ("mean_evidence", "strongest_evidence"))
+    level, by_mean, by_strongest = map(float, model.curve)
+    total = level + by_mean * F.greatest(F.least(mean, F.lit(3.0)), F.lit(-3.0)) + by_strongest * F.log1p(strongest)
+    score = 1 / (1 + F.exp(-F.greatest(F.least(total, F.lit(30.0)), F.lit(-30.0))))
+    return texts.join(found, "__row", "left").select(
+        *(F.col(f"`{c}`") for c in df.columns), mean.alias("mean_evidence"), strongest.alias("strongest_evidence"), score.alias("toxicity"))
+
+
 def score(df: DataFrame, model: Model, text: str = "text") -> DataFrame:
     """Add ``toxicity`` (0 to 1) and the two figures it rests on, mean_evidence and
     strongest_evidence, for the whole of every text.

@@ -131,6 +131,15 @@ def test_held_out_toxic_texts_are_found(labelled, odd_docs):
     assert len(scores) == odd_docs.count() and all(0 <= s <= 1 for s in scores)
 
 
+def test_models_too_large_for_memory_give_the_same_scores(labelled, odd_docs):
+    small, large = toxicity.fit(labelled), toxicity.fit(labelled, max_runs=10)
+    for df in (labelled.limit(200), odd_docs):
+        one, other = (sorted((str(r.text), r.mean_evidence, r.strongest_evidence, r.toxicity) for r in toxicity.score(df, m).collect())
+                      for m in (small, large))
+        assert [r[0] for r in one] == [r[0] for r in other]
+        assert np.allclose([r[1:] for r in one], [r[1:] for r in other])
+
+
 def test_without_labels_every_score_is_even(odd_docs, labelled):
     model = toxicity.fit(labelled.limit(0))
     assert {r.toxicity for r in toxicity.score(odd_docs, model).collect()} == {0.5}
