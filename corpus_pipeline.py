@@ -15,8 +15,10 @@ from proofbox.llm.storage import stored
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that are likelier ordinary than toxic."""
+    """Documents that are likelier ordinary than toxic; all, where the labels cannot tell these apart."""
     model = queries.toxicity_model(spark, data_dir)
+    if not model.curve.any():
+        return docs
     scored = toxicity.score(docs, model)
     return scored.where("toxicity < 0.5").select(*docs.columns)
 

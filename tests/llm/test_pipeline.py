@@ -1,6 +1,7 @@
 """The stages of the corpus pipeline together."""
 
 import corpus_pipeline
+from proofbox.llm import queries, toxicity
 
 
 def test_each_stage_keeps_the_columns_and_what_it_should(spark, sf001):
@@ -13,3 +14,9 @@ def test_each_stage_keeps_the_columns_and_what_it_should(spark, sf001):
     assert docs.count() > counts[0] > counts[1] == counts[2] > counts[3] > 0.5 * docs.count()
     packed = corpus_pipeline.STAGES[-1][1](spark, now, sf001)
     assert packed.select("doc_id").distinct().count() == counts[3]
+
+
+def test_without_toxic_labels_all_documents_stay(spark, odd_docs, monkeypatch):
+    model = toxicity.fit(spark.createDataFrame([(f"ordinary text {i}", 0) for i in range(40)], "text string, toxic int"))
+    monkeypatch.setattr(queries, "toxicity_model", lambda *_: model)
+    assert corpus_pipeline.drop_toxic(spark, odd_docs, "").count() == odd_docs.count()
