@@ -25,8 +25,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 def drop_poor(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass the base rules and the tokeniser's bands for their language."""
-    verdicts = fertility.judge(docs.select("doc_id", "text", "lang"), queries.vocabulary("piece_bpe_32k.model"))
-    return _kept(docs, verdicts)
+    rows = docs.select(F.struct(*docs.columns).alias("row"), "text", "lang")
+    return fertility.judge(rows, queries.vocabulary("piece_bpe_32k.model")).where("kept").select("row.*")
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -36,8 +36,10 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates, on shingles of five words."""
-    return _kept(docs, near_dedup.mark_near_duplicates(docs.select("doc_id", "text")))
+    """One document of each group of near-duplicates, on shingles of five words, and all without an id."""
+    verdicts = near_dedup.mark_near_duplicates(docs.select("doc_id", "text"))
+    kept = verdicts.where("kept").select("doc_id").distinct().hint("shuffle_hash")
+    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns).union(docs.where("doc_id is null"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -45,10 +47,6 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     return packing.pack(bpe.count_tokens(docs.select("doc_id", "text"), queries.vocabulary()))
 
 
-def _kept(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    return docs.join(verdicts.where("kept").select("doc_id").distinct().hint("shuffle_hash"), "doc_id", "left_semi").select(*docs.columns)
-
-
 STAGES = [
     ("toxicity", drop_toxic),
     ("quality rules", drop_poor),
