@@ -7,13 +7,15 @@ TOKENIZER_DIR names; every executor needs it too.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from proofbox.llm import (bpe, exact_dedup, fertility, line_dedup, near_dedup, packing, sharding, token_files,
-                          toxicity, warc)
+from proofbox.llm import centroids as centroid_clusters
+from proofbox.llm import (alignment, bpe, exact_dedup, fertility, line_dedup, near_dedup, packing, sharding,
+                          token_files, top_products, toxicity, warc)
 from proofbox.session import new_work_dir
 
 END_ID = 2
@@ -115,3 +117,26 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The copy that stays for each document, and how many there are."""
     return exact_dedup.mark_copies(documents(spark, data_dir).select("doc_id", "text"))
+
+
+def clustered_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of each vector, its squared distance to the centroid, and the sums of these."""
+    vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    members, centroids = centroid_clusters.cluster_vectors(vectors)
+    inertia = dict(members.groupBy("cluster").agg(F.sum("distance")).collect())  # one row for each cluster
+    of_clusters = spark.createDataFrame(
+        [(c, n, sum(inertia.values()), hashlib.sha256(",".join(map(str, centroids[c].tolist())).encode()).hexdigest())
+         for c, n in inertia.items()], "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return members.join(F.broadcast(of_clusters), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def best_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 vectors of highest inner product with each twentieth vector."""
+    vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    return top_products.top_products(vectors, F.col("vec_id") % 20 == 0)
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the tokens of two vocabularies stand for each other, for each document."""
+    return alignment.link_quality(documents(spark, data_dir), vocabulary("byte_bpe_50k.json"), vocabulary("piece_bpe_32k.model"))
