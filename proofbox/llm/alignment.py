@@ -36,7 +36,7 @@ from proofbox.llm.storage import stored
 from proofbox.llm.text import text_slices
 
 #: Aligned words that a worker remembers.
-CACHED_WORDS = 150_000
+CACHED_WORDS = 60_000
 #: Longer words are aligned anew each time.
 CACHED_CHARS = 100
 
@@ -52,6 +52,14 @@ NOT_SETTLED = re.compile("[^\x00-\u024f\u0300-\u036f\u2000-\u206f\u20a0-\u20ac\u
 PARTS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
+@lru_cache(maxsize=1)
+def full_tokenizer(path: str) -> Tokenizer:
+    """Takes much memory, so a worker loads it only for a text with characters that are not settled."""
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.encode_special_tokens = True
+    return tokenizer
+
+
 class Word(NamedTuple):
     """The aligned tokens of one word: how many A, B and groups have; the groups as text, each with
     a semicolon behind it; the ids of A in exact groups; the other links."""
@@ -71,11 +79,10 @@ class Aligner:
     """
 
     def __init__(self, path_a: str, path_b: str):
-        self.a = Tokenizer.from_file(path_a)
-        self.a.encode_special_tokens = True
+        self.path_a, a = path_a, Tokenizer.from_file(path_a)
         self.b = b = sentencepiece.SentencePieceProcessor(model_file=path_b)
         value = {symbol: byte for byte, symbol in enumerate(byte_symbols())}
-        symbols = [self.a.id_to_token(i) for i in range(self.a.get_vocab_size())]
+        symbols = [a.id_to_token(i) for i in range(a.get_vocab_size())]
         bytes_a = [bytes(value[c] for c in s) if value.keys() >= set(s) else b"" for s in symbols]
         bytes_b = [bytes([int(p[3:-1], 16)]) if b.is_byte(i) else p.replace("\u2581", " ").encode()
                    for i, p in enumerate(map(b.id_to_piece, range(b.vocab_size())))]
@@ -88,7 +95,7 @@ class Aligner:
         self.size_b = b.vocab_size()
         self.bytes_a, self.bytes_b = (pa.array(side, pa.binary()) for side in (bytes_a, bytes_b))
         self.signs = pa.array([f"{i}{sign}".encode() for i in range(max(len(self.same), self.size_b)) for sign in ",|;"], pa.binary())
-        special = set(self.a.get_added_tokens_decoder())
+        special = set(a.get_added_tokens_decoder())
         self.fast_a = tiktoken.Encoding("vocabulary-a", pat_str=PARTS, special_tokens={}, mergeable_ranks={
             x: i for i, x in enumerate(bytes_a) if i not in special})
         self.known: dict[str, Word | None] = {}
@@ -108,7 +115,7 @@ class Aligner:
     def _aligned(self, texts: list[str]) -> list[Word | None]:
         joined = "".join(texts)
         if NOT_SETTLED.search(joined):
-            a = np.array(self.a.encode(joined, add_special_tokens=False).ids, np.int64)
+            a = np.array(full_tokenizer(self.path_a).encode(joined, add_special_tokens=False).ids, np.int64)
         else:
             a = np.array(self.fast_a.encode_ordinary(joined), np.int64)
         # B puts a space before each text. After a line feed, which no token joins, the words are as inside a text.
@@ -180,7 +187,7 @@ def align(df: DataFrame, path_a: str, path_b: str, text: str = "text") -> DataFr
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabularies = aligner(path_a, path_b)
-        for batch in text_slices(batches, text):
+        for batch in text_slices(batches, text, max_bytes=1 << 20):
             texts = pc.fill_null(batch.column(text), "")
             words = spaced_words(texts)
             coded = words.flatten().dictionary_encode()
