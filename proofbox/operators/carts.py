@@ -1,8 +1,8 @@
 """Web carts priced into order lines.
 
 A cart always gives one cake line: quantity 1, priced at its size plus its add-ons (an unknown
-name costs 0, a repeated add-on counts twice), named from size, flavour and add-ons, with the
-labelled choices as its description. Each drink and treat gives a line only when its total
+name costs 0, a repeated add-on counts twice), named for the kitchen by its flavour, with all choices
+in its description. Each drink and treat gives a line only when its total
 (price times quantity, quantity 1 when missing) is above zero. Prices come from a catalogue of
 ``(kind, name, price, pos)`` rows; a saved list of a kind replaces that kind's list whole, and a
 name listed twice takes its later price.
@@ -19,7 +19,8 @@ CART_SCHEMA = ("cart_id long, size string, flavor string, occasion string, addon
                "message_text string, notes string, "
                "drinks array<struct<name:string,qty:int>>, treats array<struct<name:string,qty:int>>")
 CATALOG_SCHEMA = "kind string, name string, price decimal(18,2), pos long"
-DEFAULT_CAKE_NAME = "Custom Cake"
+#: A cake's choices in the order in which the kitchen takes them up.
+CHOICES = {"flavor": "flavour", "size": "size", "notes": "request", "occasion": "for", "message_text": "icing text"}
 
 
 def effective_prices(catalog: DataFrame, overrides: DataFrame | None = None) -> DataFrame:
@@ -31,9 +32,8 @@ def effective_prices(catalog: DataFrame, overrides: DataFrame | None = None) ->
     return prices.groupBy("kind", "name").agg(F.max_by("price", "pos").alias("price"))
 
 
-def _labelled(label: str, value: Column, quoted: bool = False) -> Column:
-    text = F.concat(F.lit('"'), value, F.lit('"')) if quoted else value
-    return F.when(has_text(value), F.concat(F.lit(f"{label}: "), text))
+def _choice(column: str, label: str) -> Column:
+    return F.when(has_text(column), F.concat(F.lit(f"{label} "), F.trim(column)))
 
 
 def price_carts(carts: DataFrame, catalog: DataFrame, overrides: DataFrame | None = None) -> DataFrame:
@@ -47,19 +47,9 @@ def price_carts(carts: DataFrame, catalog: DataFrame, overrides: DataFrame | Non
     addon_sum = (carts.select("cart_id", F.explode("addons").alias("addon"))
                  .join(kind_prices("addon", "addon"), "addon", "left")
                  .groupBy("cart_id").agg(F.sum(F.coalesce("addon_price", F.lit(0))).alias("_addons")))
-    joined_addons = F.array_join("addons", ", ")
-    has_addons = F.coalesce(F.size("addons") > 0, F.lit(False))
-    base_name = (F.when(has_text("size") & has_text("flavor"),
-                        F.concat(F.col("size"), F.lit(" — "), F.col("flavor")))
-                 .when(has_text("size"), F.col("size")).when(has_text("flavor"), F.col("flavor"))
-                 .otherwise(F.lit(DEFAULT_CAKE_NAME)))
-    name = F.when(has_addons, F.concat(base_name, F.lit(" + "), joined_addons)).otherwise(base_name)
-    description = F.concat_ws("\n", _labelled("Size", F.col("size")),
-                              _labelled("Flavor", F.col("flavor")),
-                              _labelled("Occasion", F.col("occasion")),
-                              F.when(has_addons, F.concat(F.lit("Add-ons: "), joined_addons)),
-                              _labelled("Message on cake", F.col("message_text"), quoted=True),
-                              _labelled("Notes", F.col("notes")))
+    extras_chosen = F.when(F.size("addons") > 0, F.concat(F.lit("with "), F.array_join("addons", " and ")))
+    name = F.concat_ws(" ", F.when(has_text("flavor"), F.trim("flavor")), F.lit("cake to order"))
+    description = F.concat_ws("; ", *(_choice(c, label) for c, label in CHOICES.items()), extras_chosen)
     unit = (F.coalesce("size_price", F.lit(0)) + F.coalesce("_addons", F.lit(0))).cast("decimal(18,2)")
     cakes = (carts.join(kind_prices("size", "size"), "size", "left")
              .join(addon_sum, "cart_id", "left")

@@ -12,14 +12,19 @@ Rules, applied to contacts in ``(created, contact_id)`` order as if one at a tim
   next batch.
 
 Matching is not transitive (a sign-up matched by phone does not give its email to the
-customer), so the batch is resolved in rounds instead of by connected components. Each round:
-(1) contacts whose email is held by a known customer take it; (2) sign-ups whose phone is held
-take it, when no earlier pending contact shares their email or phone (that contact could still
-create a customer with a lower id holding the key); (3) every pending contact that is the
-earliest pending one on its email and on its phone creates a customer. The earliest pending contact always qualifies, so
-each round makes progress; rounds repeat until nothing is pending. Each round is a few joins
-keyed by email or phone; its decisions and the updated key tables are written to the job's work
-folder under ``spark.checkpoint.dir`` and read back, which cuts the lineage.
+customer), so the batch is resolved in rounds instead of by connected components. A round takes
+every contact whose answer no earlier pending contact can change:
+
+* A contact whose email is held by a customer is matched to it.
+* A sign-up whose phone is held creates nobody. It is matched by phone, once no earlier pending
+  contact could still create a customer with its email.
+* Any other contact creates a customer if it is the first pending one that could with its email,
+  and for sign-ups with its phone. Order contacts never look at phones, so they never wait for one.
+
+The earliest pending contact always qualifies. However many contacts share one phone or one email,
+a few rounds settle them. Each round is a few joins keyed by email or phone, over the keys of this
+batch only; its decisions and the updated key tables are written to the job's work folder under
+``spark.checkpoint.dir`` and read back, which cuts the lineage.
 """
 
 from __future__ import annotations
@@ -83,27 +88,28 @@ def resolve_customers(t: Tables, contacts: DataFrame) -> dict[str, DataFrame]:
     work = new_work_dir(spark, "resolve-customers")
     rounds: list[DataFrame] = []
     pending = _saved(pending, f"{work}/pending")
-    known_email = _saved(known_email, f"{work}/email-0")
-    known_phone = _saved(known_phone, f"{work}/phone-0")
+    known_email = _saved(known_email.join(pending, "email_n", "left_semi"), f"{work}/email-0")
+    known_phone = _saved(known_phone.join(pending, "phone_n", "left_semi"), f"{work}/phone-0")
     n = 0
     while not pending.isEmpty():
         n += 1
         by_email = pending.join(known_email, "email_n", "left")
-        rest = (by_email.join(_first_per_key(pending, "email_n"), "email_n", "left")
-                .join(_first_per_key(pending, "phone_k"), "phone_k", "left")
-                .join(known_phone.withColumnRenamed("_by", "_by_phone"), "phone_n", "left"))
-        # A key is settled for a contact when no earlier pending contact shares it: such a
-        # contact could still create a customer (with a lower id) holding that key.
-        earliest_on_email = F.col("email_n").isNull() | (F.col("ord") == F.col("_first_email_n"))
-        earliest_on_phone = F.col("phone_k").isNull() | (F.col("ord") == F.col("_first_phone_k"))
-        settled = earliest_on_email & earliest_on_phone
+        open_ = by_email.filter(F.col("_by").isNull())
+        signup, by_phone = F.col("kind") == SIGNUP, F.col("_by_phone")
+        rest = (by_email.join(known_phone.withColumnRenamed("_by", "_by_phone"), "phone_n", "left")
+                .join(_first_per_key(open_, "phone_k"), "phone_k", "left"))
+        # A customer that a later contact creates is not there yet; one that an earlier pending
+        # contact could create would come before those created later.
+        held = F.coalesce(signup & ((by_phone["new"] == 0) | ((by_phone["k"] < F.col("ord")) & (
+            F.col("_first_phone_k") > by_phone["k"]))), F.lit(False))
+        rest = rest.withColumn("_held", held)
+        rest = rest.join(_first_per_key(rest.filter(F.col("_by").isNull() & ~F.col("_held")), "email_n"), "email_n", "left")
+        email_free = F.col("email_n").isNull() | F.coalesce(F.col("_first_email_n") >= F.col("ord"), F.lit(True))
+        phone_free = ~signup | F.col("phone_k").isNull() | (F.col("ord") == F.col("_first_phone_k"))
         how = (F.when(F.col("_by").isNotNull(), F.lit("matched_email"))
-               .when((F.col("kind") == SIGNUP) & settled & F.col("_by_phone").isNotNull(),
-                     F.lit("matched_phone"))
-               .when(settled, F.lit("created")))
-        ref = (F.when(F.col("_by").isNotNull(), F.col("_by"))
-               .when(F.col("_by_phone").isNotNull() & (F.col("kind") == SIGNUP) & settled,
-                     F.col("_by_phone")))
+               .when(F.col("_held") & email_free, F.lit("matched_phone"))
+               .when(~F.col("_held") & email_free & phone_free, F.lit("created")))
+        ref = F.when(F.col("_by").isNotNull(), F.col("_by")).when(F.col("_held") & email_free, by_phone)
         decided = _saved(rest.select(*pending.columns, how.alias("how"), ref.alias("ref")),
                          f"{work}/round-{n}")
         rounds.append(decided.filter(F.col("how").isNotNull()))
@@ -146,7 +152,7 @@ def resolve_customers(t: Tables, contacts: DataFrame) -> dict[str, DataFrame]:
                                 .otherwise(F.lit("Online order")).alias("notes"),
                                 F.lit("").alias("processor_ref"), "created")
     # Overwrites: the latest online-order phone and the latest sign-up birthday per customer.
-    r = resolved.join(c.select("contact_id", "channel", "phone", "birthday", "ord"), "contact_id")
+    r = resolved.join(c.select("contact_id", "channel", "phone", "birthday", "created", "ord"), "contact_id")
     phones = (r.filter((F.col("kind") == ORDER) & (F.col("channel") == "online")
                        & F.col("customer_id").isNotNull() & has_text("phone"))
               .groupBy("customer_id").agg(F.max_by(strip_ws("phone"), "ord").alias("_phone")))
@@ -161,12 +167,12 @@ def resolve_customers(t: Tables, contacts: DataFrame) -> dict[str, DataFrame]:
         else F.coalesce("_bday", "birthday").alias("birthday") if col == "birthday"
         else F.col(col) for col in cust.columns])
     members = t.loyalty_members
-    signed = resolved.filter((F.col("kind") == SIGNUP) & F.col("customer_id").isNotNull()).select(
-        "customer_id").distinct().join(members.select("customer_id"), "customer_id", "left_anti")
+    signed = r.filter((F.col("kind") == SIGNUP) & F.col("customer_id").isNotNull()).groupBy(
+        "customer_id").agg(F.min("created").alias("joined_at")).join(members.select("customer_id"), "customer_id", "left_anti")
     mtop = members.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_top"))
     new_members = global_rank(signed, [F.col("customer_id").asc()], "_pos").crossJoin(mtop).select(
         (F.col("_top") + F.col("_pos")).alias("id"), "customer_id",
-        F.lit(None).cast("timestamp").alias("joined_at"), F.lit(0).alias("points"),
+        "joined_at", F.lit(0).alias("points"),
         F.lit("member").alias("tier"), F.lit("qr").alias("source"))
     return {"resolved": resolved, "new_customers": new_customers, "customers": updated,
             "new_members": new_members}

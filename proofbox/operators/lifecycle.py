@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from proofbox.functions.clock import Clock
-from proofbox.functions.columns import norm_email, qty1
+from proofbox.functions.columns import has_text, norm_email, qty1
 from proofbox.functions.ranking import global_rank
+from proofbox.operators.customers import ORDER, resolve_customers
 from proofbox.sources.schemas import ORDER_STATUSES
 from proofbox.sources.tables import Tables
 
@@ -32,7 +33,6 @@ OPERATIONS_STATUSES = ("ready", "delivered")
 DEFAULT_BUSINESS = "The bakery"
 ORDER_PREFIX = "CK"
 DEFAULT_ORDER_TYPE = "custom"
-WEB_ORDER_TYPE = "online"
 
 
 def status_transitions(events: DataFrame, initial: DataFrame | None = None) -> DataFrame:
@@ -99,29 +99,30 @@ def status_messages(events: DataFrame, orders: DataFrame,
     ops = ev.filter(F.col("status").isin(*OPERATIONS_STATUSES)).select(
         "event_id", "order_id", F.lit("operations").alias("channel"),
         F.lit(None).cast("string").alias("recipient"),
-        F.format_string("Order %s (%s) marked as %s", F.col("order_number"),
-                        F.col("customer_name"), F.upper("status")).alias("subject"), "status", "ts")
+        F.concat_ws(" ", F.lit("Now"), F.col("status"), F.lit("-"), F.col("order_number"), F.lit("for"),
+                    F.col("customer_name")).alias("subject"), "status", "ts")
     return customer.unionByName(ops)
 
 
 def create_orders(t: Tables, requests: DataFrame, as_of: str | dt.datetime, tz: str = "UTC",
-                  prefix: str = ORDER_PREFIX) -> DataFrame:
-    """Pending order headers for order requests.
-
-    ``requests``: request_id, customer_name, customer_email, customer_phone, type, source,
-    pickup_date, pickup_time, special_notes, created. The customer is the lowest customer id with
-    the same email (trimmed, lower-cased); no email means no customer. Type defaults to custom,
-    and web requests are online orders. The number is ``prefix-yymmdd-n`` on the local date in
-    ``tz``, continuing that day's highest existing ``n``; order ids continue after the highest
-    existing id in request order. A request without a time is created at ``as_of``.
+                  prefix: str = ORDER_PREFIX) -> dict[str, DataFrame]:
+    """Pending orders for order requests, with the customers that they come from.
+
+    ``requests``: request_id, customer_name, customer_email, customer_phone, type, pickup_date,
+    pickup_time, special_notes, created. Returns ``orders`` (with request_id), and ``customers`` and
+    ``new_customers`` as ``resolve_customers`` gives them: an unknown email gets a new customer, no
+    email means no customer. Type defaults to custom. The number is ``prefix-yymmdd-n`` on the local
+    date in ``tz``, continuing that day's highest existing ``n``; order ids continue after the highest
+    existing id. A request without a time is created at ``as_of``.
     """
-    requests = requests.withColumn("created", F.coalesce(F.col("created"),
-                                                         F.lit(Clock.at(as_of).as_of)))
-    cust = (t.customers.select("id", norm_email("email").alias("_email"))
-            .filter(F.col("_email").isNotNull()).groupBy("_email").agg(F.min("id").alias("customer_id")))
-    req = requests.withColumn("_email", norm_email("customer_email")).join(cust, "_email", "left")
-    local_day = F.date_format(F.from_utc_timestamp("created", tz), "yyMMdd")
-    req = req.withColumn("_day", local_day)
+    requests = requests.withColumn("created", F.coalesce("created", F.lit(Clock.at(as_of).as_of)))
+    people = resolve_customers(t, requests.select(
+        F.col("request_id").alias("contact_id"), F.lit(ORDER).alias("kind"), F.col("type").alias("channel"),
+        F.col("customer_name").alias("name"), F.col("customer_email").alias("email"),
+        F.col("customer_phone").alias("phone"), F.lit(None).cast("date").alias("birthday"), "created"))
+    known = people["resolved"].select(F.col("contact_id").alias("request_id"), "customer_id")
+    req = requests.join(known, "request_id", "left").withColumn(
+        "_day", F.date_format(F.from_utc_timestamp("created", tz), "yyMMdd"))
     pattern = rf"^{prefix}-(\d{{6}})-(\d+)$"
     existing = (t.bake_orders.select(F.regexp_extract("order_number", pattern, 1).alias("_day"),
                                      F.regexp_extract("order_number", pattern, 2).alias("_n"))
@@ -139,15 +140,14 @@ def create_orders(t: Tables, requests: DataFrame, as_of: str | dt.datetime, tz:
     top = t.bake_orders.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_top"))
     numbered = (ranked.join(day_base, "_day").join(existing, "_day", "left")
                 .withColumn("_n", F.coalesce("_last", F.lit(0)) + F.col("_r") - F.col("_before")))
-    typ = (F.when(F.lower(F.coalesce("source", F.lit(""))) == "web", F.lit(WEB_ORDER_TYPE))
-           .when(F.length(F.trim(F.coalesce("type", F.lit("")))) > 0, F.col("type"))
-           .otherwise(F.lit(DEFAULT_ORDER_TYPE)))
-    return (numbered.crossJoin(top).select(
+    typ = F.when(has_text("type"), F.col("type")).otherwise(F.lit(DEFAULT_ORDER_TYPE))
+    orders = (numbered.crossJoin(top).select(
         (F.col("_top") + F.col("_r")).alias("id"),
         F.concat_ws("-", F.lit(prefix), F.col("_day"), F.col("_n").cast("string"))
         .alias("order_number"),
-        "customer_id", "customer_name", F.col("_email").alias("customer_email"),
+        "customer_id", "customer_name", norm_email("customer_email").alias("customer_email"),
         "customer_phone", typ.alias("type"), F.lit("pending").alias("status"), "pickup_date",
         "pickup_time", F.coalesce("special_notes", F.lit("")).alias("special_notes"),
         F.lit(0).cast("decimal(18,2)").alias("discount"), "created",
         F.lit(False).alias("reminder_sent"), "request_id"))
+    return {"orders": orders, "customers": people["customers"], "new_customers": people["new_customers"]}

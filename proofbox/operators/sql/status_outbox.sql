@@ -14,5 +14,5 @@ SELECT event_id, order_id, 'customer' AS channel, email AS recipient,
 FROM j WHERE status IN ('confirmed', 'in_production', 'ready') AND email IS NOT NULL
 UNION ALL
 SELECT event_id, order_id, 'operations', NULL,
-       'Order ' || order_number || ' (' || customer_name || ') marked as ' || upper(status), status, ts
+       concat_ws(' ', 'Now', status, '-', order_number, 'for', customer_name), status, ts
 FROM j WHERE status IN ('ready', 'delivered')

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from proofbox.operators import carts, charges, order_flow
+from proofbox.operators import carts, charges, intake, lifecycle, order_flow
 from proofbox.operators import orders as oo
 from proofbox.operators import payments as pay
 from proofbox.plans import REPORT_AS_OF
@@ -75,18 +75,47 @@ def rejected_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     return pay.rejected_ledger_rows(load_tables(spark, data_dir))
 
 
-def price_carts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Order lines for every web cart in the inbox, at the shop's list and saved prices."""
+def _order_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_records(spark, data_dir, "inbox", "order_requests").select(
+        F.col("id").alias("request_id"), F.col("name").alias("customer_name"), F.col("email").alias("customer_email"),
+        F.col("phone").alias("customer_phone"), "type", "pickup_date", "pickup_time", F.col("notes").alias("special_notes"), "created")
+
+
+def _carts(spark: SparkSession, data_dir: str) -> DataFrame:
     items = "array<struct<name:string,qty:int>>"
     none = F.lit(None).cast("string")
-    waiting = spark.read.parquet(table_path(data_dir, "inbox")).filter("record = 'carts'").select(
-        F.col("id").alias("cart_id"), "size", F.col("flavour").alias("flavor"), none.alias("occasion"), "addons",
+    return read_records(spark, data_dir, "inbox", "carts").select(
+        F.col("id").alias("cart_id"), "request_id", "size", F.col("flavour").alias("flavor"), none.alias("occasion"), "addons",
         F.col("message").alias("message_text"), none.alias("notes"), F.col("drinks").cast(items).alias("drinks"),
         F.col("treats").cast(items).alias("treats"))
-    prices = spark.read.parquet(table_path(data_dir, "shop_lists")).filter("record = 'price_list'")
+
+
+def _price_lists(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The default prices and those that the shop has saved over them."""
+    prices = read_records(spark, data_dir, "shop_lists", "price_list")
     columns = ("kind", "name", "price", F.col("id").alias("pos"))
-    return carts.price_carts(waiting, prices.filter("not coalesce(saved, false)").select(*columns),
-                             prices.filter("saved").select(*columns))
+    return prices.filter("not coalesce(saved, false)").select(*columns), prices.filter("saved").select(*columns)
+
+
+def price_carts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order lines for every web cart in the inbox, at the shop's list and saved prices."""
+    return carts.price_carts(_carts(spark, data_dir).drop("request_id"), *_price_lists(spark, data_dir))
+
+
+def create_orders(spark: SparkSession, data_dir: str, as_of: str = REPORT_AS_OF) -> DataFrame:
+    """A pending order for every request in the inbox; written with the customers they come from."""
+    folder = new_work_dir(spark, "created-orders")
+    write_tables(spark, lifecycle.create_orders(load_tables(spark, data_dir), _order_requests(spark, data_dir), as_of), folder)
+    return spark.read.parquet(f"{folder}/orders.parquet")
+
+
+def take_online_orders(spark: SparkSession, data_dir: str, as_of: str = REPORT_AS_OF) -> DataFrame:
+    """Take in the inbox's online orders as one snapshot; returns each order's amounts from it."""
+    folder = new_work_dir(spark, "online-orders")
+    write_tables(spark, intake.take_online_orders(
+        load_tables(spark, data_dir), _order_requests(spark, data_dir), _carts(spark, data_dir),
+        *_price_lists(spark, data_dir), as_of), folder)
+    return intake.order_amounts(*(spark.read.parquet(f"{folder}/{name}.parquet") for name in ("orders", "lines")))
 
 
 def checkout_charges(spark: SparkSession, data_dir: str) -> DataFrame:

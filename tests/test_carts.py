@@ -21,14 +21,14 @@ def test_price_carts(spark):
     saved = spark.createDataFrame([("addon", "Fresh Flowers", Decimal("16"), 0)], carts.CATALOG_SCHEMA)
     out = {(r.cart_id, r.line_no): r for r in carts.price_carts(cart_df, listed, saved).collect()}
     cake = out[(1, 1)]
-    assert cake.name == '8" Round (serves 12-16) — Red Velvet + Fresh Flowers, Fresh Flowers, Mystery'
+    assert cake.name == "Red Velvet cake to order"
     assert cake.unit_price == Decimal("84.00") and cake.quantity == 1
-    assert cake.description == ('Size: 8" Round (serves 12-16)\nFlavor: Red Velvet\nOccasion: Birthday\n'
-                                'Add-ons: Fresh Flowers, Fresh Flowers, Mystery\nMessage on cake: "Happy 30th"')
+    assert cake.description == ('flavour Red Velvet; size 8" Round (serves 12-16); for Birthday; icing text Happy 30th; '
+                                'with Fresh Flowers and Fresh Flowers and Mystery')
     assert (out[(1, 2)].name, out[(1, 2)].total) == ("Water", Decimal("3.00"))
     assert (out[(1, 4)].name, out[(1, 4)].quantity, out[(1, 4)].total) == ("Snickerdoodle", 1, Decimal("2.75"))
     assert set(out) == {(1, 1), (1, 2), (1, 4), (2, 1)}
-    assert (out[(2, 1)].name, out[(2, 1)].total, out[(2, 1)].description) == ("Custom Cake", Decimal("0.00"), "")
+    assert (out[(2, 1)].name, out[(2, 1)].total, out[(2, 1)].description) == ("cake to order", Decimal("0.00"), "")
 
 
 def test_every_waiting_cart_has_one_cake_line(spark, sf001):

@@ -4,6 +4,8 @@ import datetime as dt
 import random
 
 from proofbox.operators import customers as cu
+from proofbox.plans import marketing as plans
+from proofbox.sources.tables import load_tables
 from tests.builders import tables
 
 
@@ -64,3 +66,62 @@ def test_resolve_customers_matches_sequential_model(spark):
     df = spark.createDataFrame(contacts, cu.CONTACT_SCHEMA)
     got = {r.contact_id: (r.customer_id, r.how) for r in cu.resolve_customers(t, df)["resolved"].collect()}
     assert got == _sequential(existing, contacts)
+
+
+def test_many_contacts_that_share_a_phone_take_few_rounds(spark, monkeypatch):
+    t0 = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+    rows = [(i, "order" if i < 1000 else "signup", "online", "N", f"e{i % 1100}@x", "1", None, t0 + dt.timedelta(minutes=i))
+            for i in range(1500)]
+    saved, save = [], cu._saved
+    monkeypatch.setattr(cu, "_saved", lambda df, path: saved.append(path) or save(df, path))
+    out = cu.resolve_customers(tables(spark), spark.createDataFrame(rows, cu.CONTACT_SCHEMA))
+    assert out["resolved"].count() == 1500 and out["new_customers"].count() == 1000
+    assert sum("round-" in path for path in saved) <= 4
+
+
+def test_new_members_joined_when_they_signed_up(spark):
+    t0 = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+    rows = [(i, "signup", "web", "N", "a@x", "", None, t0 + dt.timedelta(days=i)) for i in (3, 2)]
+    members = cu.resolve_customers(tables(spark), spark.createDataFrame(rows, cu.CONTACT_SCHEMA))["new_members"]
+    assert [m.joined_at.astimezone(dt.timezone.utc) for m in members.collect()] == [t0 + dt.timedelta(days=2)]
+
+
+def test_contacts_of_the_inbox_get_the_customers_of_a_sequential_run(spark, sf001):
+    t = load_tables(spark, sf001)
+
+    def key(v):
+        v = (v or "").strip()
+        return v or None
+
+    by_email, by_phone = {}, {}
+    for c in t.customers.select("id", "email", "phone").collect():
+        e, p = key(c.email), key(c.phone)
+        if e:
+            by_email[e.lower()] = min(by_email.get(e.lower(), c.id), c.id)
+        if p:
+            by_phone[p] = min(by_phone.get(p, c.id), c.id)
+    next_id = t.customers.agg({"id": "max"}).collect()[0][0] + 1
+    expected = {}
+    contacts = plans.customer_contacts(spark, sf001).collect()
+    never = dt.datetime(9999, 1, 1)
+    for c in sorted(contacts, key=lambda c: (c.created or never, c.contact_id)):
+        e = key(c.email)
+        e = e.lower() if e else None
+        p = key(c.phone)
+        if c.kind == "signup" and not key(c.name):
+            expected[c.contact_id] = (None, "skipped")
+        elif c.kind == "order" and e is None:
+            expected[c.contact_id] = (None, "no_customer")
+        elif e is not None and e in by_email:
+            expected[c.contact_id] = (by_email[e], "matched_email")
+        elif c.kind == "signup" and p is not None and p in by_phone:
+            expected[c.contact_id] = (by_phone[p], "matched_phone")
+        else:
+            expected[c.contact_id] = (next_id, "created")
+            if e:
+                by_email[e] = next_id
+            if p and p not in by_phone:
+                by_phone[p] = next_id
+            next_id += 1
+    got = {r.contact_id: (r.customer_id, r.how) for r in plans.resolve_customers(spark, sf001).collect()}
+    assert got == expected
