@@ -11,9 +11,10 @@ their full shingle sets, and union-find groups what is linked. A bucket of n doc
 candidates, not all pairs. Where a bucket still holds several groups, a document of one of them,
 another for every bucket and round, meets those of all others, as long as that joins many groups.
 
-Whatever documents then share a bucket but no group are all compared, in blocks: first by their
-signatures, and where these are alike enough, on the full sets. So each pair that shares a bucket
-is either compared or already in one group.
+Whatever documents then share a bucket but no group are all compared, in blocks that hold their full
+sets: first by the signatures, and where these are alike enough, on the sets. So each pair that
+shares a bucket is either compared or already in one group. Two blocks give no more links than it
+takes to join their groups, however many documents are alike.
 """
 
 from __future__ import annotations
@@ -25,15 +26,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from proofbox.llm.components import components
+from proofbox.llm.components import UnionFind, components
 from proofbox.llm.storage import stored
 from proofbox.llm.text import mix, shingle_sets, text_slices
 
 #: Two documents of similarity 0.8 miss each other in all bands once in 300,000 times.
 BANDS, ROWS = 42, 6
 SLOTS = BANDS * ROWS
-#: Documents of a block, all of which are compared with all of another block.
-BLOCK = 128
+#: Shingles of a block, whose documents are all compared with those of another block. This is about
+#: half a megabyte; only a longer document fills more.
+BLOCK = 1 << 16
 #: Signatures may agree in so many standard deviations less than linked documents do on average.
 #: A pair of similarity 0.8 falls below that about once in a million times.
 SPREAD = 5
@@ -124,50 +126,76 @@ def pairs_across_groups(rows: DataFrame, groups: DataFrame, turn: int) -> DataFr
             .select(F.least("node", "leader.node").alias("a"), F.greatest("node", "leader.node").alias("b")).distinct())
 
 
-def blocks(rows: DataFrame, groups: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The documents of every bucket of (bucket, node) with several groups, in blocks of about BLOCK.
+def blocks(rows: DataFrame, groups: DataFrame, nodes: DataFrame, docs: DataFrame, shingle: int) -> DataFrame:
+    """The documents of every bucket of (bucket, node, n_shingles) with several groups, in blocks of about BLOCK
+    shingles, with their full sets.
 
     A group that fills a block has blocks of its own (``whole``), which need not meet each other.
     """
     rows = rows.join(groups.hint("shuffle_hash"), "node", "left").withColumn("component", F.coalesce("component", "node"))
-    shares = rows.groupBy("bucket", "component").agg(F.count("*").alias("n"))
+    shares = rows.groupBy("bucket", "component").agg(F.sum("n_shingles").alias("n"))
     small = F.sum(F.when(F.col("n") < BLOCK, F.col("n")).otherwise(0))
     mixed = shares.groupBy("bucket").agg(F.count("*").alias("n_groups"), small.alias("n_small")).where("n_groups > 1")
     whole = F.col("n") >= BLOCK
     block = F.struct(whole.alias("whole"), F.when(whole, F.col("component")).otherwise(0).alias("component"), F.pmod(
         F.xxhash64("node"), F.ceil(F.when(whole, F.col("n")).otherwise(F.col("n_small")) / BLOCK)).alias("part"))
-    return (rows.join(shares, ["bucket", "component"]).join(mixed, "bucket").select("bucket", "node", "component", block.alias("block"))
-            .join(nodes.select("node", "sketch"), "node")
-            .groupBy("bucket", "block").agg(F.collect_list(F.struct("node", "component", "sketch")).alias("members")))
+    unsettled = stored(rows.join(shares, ["bucket", "component"]).join(mixed, "bucket")
+                       .select("bucket", "node", "component", block.alias("block")), "unsettled")
 
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, "text"):
+            sets = shingle_sets(batch.column("text").to_pylist(), shingle)
+            yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array([s.tobytes() for s in sets], pa.binary())], names=["node", "shingles"])
+
+    texts = docs.select(F.col("doc_id").alias("node"), "text").join(unsettled.select("node").distinct().hint("shuffle_hash"), "node", "left_semi")
+    members = texts.mapInArrow(run, "node long, shingles binary").join(nodes.select("node", "sketch"), "node")
+    return (unsettled.join(members, "node").groupBy("bucket", "block")
+            .agg(F.collect_list(F.struct("node", "component", "sketch", "shingles")).alias("members")))
 
-def alike_across_groups(packed: DataFrame, percent: int) -> DataFrame:
-    """Candidates (a, b): all pairs of documents from ``blocks`` that share a bucket but no group, and
-    whose signatures agree as those of linked documents do."""
+
+def links_across_groups(packed: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between documents from ``blocks`` that share a bucket but no group: all groups that
+    any such link joins are joined, by one link fewer than there are groups."""
     share = percent / 100
     least = SLOTS * share - SPREAD * (SLOTS * share * (1 - share)) ** 0.5
 
     def side(name: str) -> DataFrame:
         return packed.select("bucket", F.col("block").alias(f"block_{name}"), *(
-            F.col(f"members.{c}").alias(f"{c}_{name}") for c in ("node", "component", "sketch")))
+            F.col(f"members.{c}").alias(f"{c}_{name}") for c in ("node", "component", "sketch", "shingles")))
 
     met = side("a").join(side("b"), "bucket").where(
         "block_a <= block_b and not (block_a.whole and block_b.whole and block_a.component = block_b.component)")
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [np.zeros((2, 0), np.int64)]
+            found = []
             for i in range(batch.num_rows):
-                (node_a, group_a, sketch_a), (node_b, group_b, sketch_b) = (
+                (node_a, group_a, sketch_a, sets_a), (node_b, group_b, sketch_b, sets_b) = (
                     (*(batch.column(f"{c}_{x}")[i].values.to_numpy() for c in ("node", "component")),
-                     np.frombuffer(b"".join(batch.column(f"sketch_{x}")[i].as_py()), np.uint8).reshape(-1, SLOTS)) for x in "ab")
-                equal = np.count_nonzero(sketch_a[:, None] == sketch_b[None], axis=2)
-                a, b = np.nonzero((equal >= least) & (group_a[:, None] != group_b[None]))
-                found.append(np.sort([node_a[a], node_b[b]], axis=0))
-            pairs = np.unique(np.concatenate(found, axis=1), axis=1)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], names=["a", "b"])
-
-    return met.drop("bucket", "block_a", "block_b").mapInArrow(run, "a long, b long").distinct()
+                     np.frombuffer(b"".join(batch.column(f"sketch_{x}")[i].as_py()), np.uint8).reshape(-1, SLOTS),
+                     [np.frombuffer(s, np.uint64) for s in batch.column(f"shingles_{x}")[i].as_py()]) for x in "ab")
+                joined = UnionFind()
+                for a, sketch in enumerate(sketch_a):
+                    alike = np.flatnonzero((np.count_nonzero(sketch == sketch_b, axis=1) >= least) & (group_b != group_a[a]))
+                    alike = [b for b in alike.tolist() if joined.find(int(group_b[b])) != joined.find(int(group_a[a]))]
+                    for b in (b for b, linked in zip(alike, _linked(sets_a[a], [sets_b[b] for b in alike], percent)) if linked):
+                        if joined.find(int(group_b[b])) != joined.find(int(group_a[a])):
+                            joined.union(int(group_a[a]), int(group_b[b]))
+                            found.append((node_a[a], node_b[b]))
+            pairs = np.array(found, np.int64).reshape(-1, 2)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
+
+    return met.drop("bucket", "block_a", "block_b").mapInArrow(run, "a long, b long")
+
+
+def _linked(own: np.ndarray, others: list[np.ndarray], percent: int) -> np.ndarray:
+    """Which of the sets have ``percent`` of the union with ``own`` in common."""
+    if not others:
+        return np.zeros(0, bool)
+    sizes, values = np.array([len(s) for s in others]), np.concatenate(others)
+    shared = own[np.minimum(np.searchsorted(own, values), len(own) - 1)] == values
+    both = np.add.reduceat(shared.astype(np.int64), np.r_[0, np.cumsum(sizes)[:-1]])
+    return 100 * both >= percent * (len(own) + sizes - both)
 
 
 def confirmed(pairs: DataFrame, docs: DataFrame, shingle: int, percent: int) -> DataFrame:
@@ -208,8 +236,8 @@ def mark_near_duplicates(df: DataFrame, doc_id: str = "doc_id", text: str = "tex
     full = profile.where("n_shingles > 0 and doc_id is not null")
     classes = stored(full.groupBy("key1", "key2").agg(F.min("doc_id").alias("node")), "set-classes")
     nodes = stored(full.withColumnRenamed("doc_id", "node").join(classes, ["key1", "key2", "node"], "left_semi")
-                   .select("node", "bands", "sketch"), "set-bands")
-    rows = nodes.select("node", F.explode("bands").alias("bucket"))
+                   .select("node", "n_shingles", "bands", "sketch"), "set-bands")
+    rows = nodes.select("node", "n_shingles", F.explode("bands").alias("bucket"))
     pairs = stored(bucket_pairs(rows), "candidates")
     links = stored(confirmed(pairs, docs, shingle, percent), "confirmed-links")
     groups = stored(components(links), "components")
@@ -223,9 +251,8 @@ def mark_near_duplicates(df: DataFrame, doc_id: str = "doc_id", text: str = "tex
         pairs, links = pairs.union(again), links.union(more)
         groups = stored(components(links), "components")
 
-    packed = stored(blocks(rows, groups, nodes), "blocks")
-    rest = stored(alike_across_groups(packed, percent).join(pairs, ["a", "b"], "left_anti"), "last-candidates")
-    groups = stored(components(links.union(confirmed(rest, docs, shingle, percent))), "components")
+    packed = stored(blocks(rows, groups, nodes, docs, shingle), "blocks")
+    groups = stored(components(links.union(links_across_groups(packed, percent))), "components")
 
     named = classes.join(groups, "node", "left").select("key1", "key2", F.coalesce("component", "node").alias("component"))
     return (profile.select("doc_id", "n_shingles", "key1", "key2").join(named, ["key1", "key2"], "left")
