@@ -23,7 +23,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from proofbox.llm.components import UnionFind, components
@@ -130,17 +130,23 @@ def blocks(rows: DataFrame, groups: DataFrame, nodes: DataFrame, docs: DataFrame
     """The documents of every bucket of (bucket, node, n_shingles) with several groups, in blocks of about BLOCK
     shingles, with their full sets.
 
-    A group that fills a block has blocks of its own (``whole``), which need not meet each other.
+    A group that fills a block has blocks of its own (``whole``), which need not meet each other. Most
+    buckets have one block (``alone``).
     """
     rows = rows.join(groups.hint("shuffle_hash"), "node", "left").withColumn("component", F.coalesce("component", "node"))
-    shares = rows.groupBy("bucket", "component").agg(F.sum("n_shingles").alias("n"))
+    digests = [F.bit_xor(F.xxhash64(F.lit(i), "node")).alias(f"digest{i}") for i in (0, 1)]
+    shares = rows.groupBy("bucket", "component").agg(F.sum("n_shingles").alias("n"), *digests)
     small = F.sum(F.when(F.col("n") < BLOCK, F.col("n")).otherwise(0))
-    mixed = shares.groupBy("bucket").agg(F.count("*").alias("n_groups"), small.alias("n_small")).where("n_groups > 1")
+    mixed = (shares.groupBy("bucket").agg(F.count("*").alias("n_groups"), small.alias("n_small"), F.sum("n").alias("n_all"),
+                                          *(F.bit_xor(f"digest{i}").alias(f"digest{i}") for i in (0, 1)))
+             .where("n_groups > 1"))
+    # Documents that are much alike share several buckets. One of those with the same documents will do.
+    mixed = mixed.groupBy("digest0", "digest1", "n_groups", "n_small", "n_all").agg(F.min("bucket").alias("bucket"))
     whole = F.col("n") >= BLOCK
     block = F.struct(whole.alias("whole"), F.when(whole, F.col("component")).otherwise(0).alias("component"), F.pmod(
         F.xxhash64("node"), F.ceil(F.when(whole, F.col("n")).otherwise(F.col("n_small")) / BLOCK)).alias("part"))
-    unsettled = stored(rows.join(shares, ["bucket", "component"]).join(mixed, "bucket")
-                       .select("bucket", "node", "component", block.alias("block")), "unsettled")
+    unsettled = stored(rows.join(shares.select("bucket", "component", "n"), ["bucket", "component"]).join(mixed, "bucket")
+                       .select("bucket", "node", "component", (F.col("n_all") < BLOCK).alias("alone"), block.alias("block")), "unsettled")
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):
@@ -149,7 +155,7 @@ def blocks(rows: DataFrame, groups: DataFrame, nodes: DataFrame, docs: DataFrame
 
     texts = docs.select(F.col("doc_id").alias("node"), "text").join(unsettled.select("node").distinct().hint("shuffle_hash"), "node", "left_semi")
     members = texts.mapInArrow(run, "node long, shingles binary").join(nodes.select("node", "sketch"), "node")
-    return (unsettled.join(members, "node").groupBy("bucket", "block")
+    return (unsettled.join(members, "node").groupBy("bucket", "alone", "block")
             .agg(F.collect_list(F.struct("node", "component", "sketch", "shingles")).alias("members")))
 
 
@@ -159,12 +165,14 @@ def links_across_groups(packed: DataFrame, percent: int) -> DataFrame:
     share = percent / 100
     least = SLOTS * share - SPREAD * (SLOTS * share * (1 - share)) ** 0.5
 
-    def side(name: str) -> DataFrame:
-        return packed.select("bucket", F.col("block").alias(f"block_{name}"), *(
-            F.col(f"members.{c}").alias(f"{c}_{name}") for c in ("node", "component", "sketch", "shingles")))
+    def side(df: DataFrame, name: str) -> list[Column]:
+        return [df[f"members.{c}"].alias(f"{c}_{name}") for c in ("node", "component", "sketch", "shingles")]
 
-    met = side("a").join(side("b"), "bucket").where(
-        "block_a <= block_b and not (block_a.whole and block_b.whole and block_a.component = block_b.component)")
+    alone, several = packed.where("alone"), packed.where("not alone").select("bucket", "block", "members")
+    other = several.select("bucket", F.col("block").alias("block_b"), *side(several, "b"))
+    met = several.select("bucket", "block", *side(several, "a")).join(other, "bucket").where(
+        "block <= block_b and not (block.whole and block_b.whole and block.component = block_b.component)")
+    met = alone.select(*side(alone, "a"), *side(alone, "b")).union(met.drop("bucket", "block", "block_b"))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -185,7 +193,7 @@ def links_across_groups(packed: DataFrame, percent: int) -> DataFrame:
             pairs = np.array(found, np.int64).reshape(-1, 2)
             yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
 
-    return met.drop("bucket", "block_a", "block_b").mapInArrow(run, "a long, b long")
+    return met.mapInArrow(run, "a long, b long")
 
 
 def _linked(own: np.ndarray, others: list[np.ndarray], percent: int) -> np.ndarray:
