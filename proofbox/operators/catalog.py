@@ -18,17 +18,19 @@ from pyspark.sql import functions as F
 from proofbox.functions.ranking import global_rank
 from proofbox.sources.tables import Tables
 
+INGREDIENTS_TYPE = "array<struct<name:string,quantity:decimal(18,4),unit:string>>"
 FEED_SCHEMA = ("name string, category string, description string, servings int, prep_mins int, "
                "bake_mins int, base_price decimal(18,2), "
-               "ingredients array<struct<name:string,quantity:decimal(18,4),unit:string>>, "
+               f"ingredients {INGREDIENTS_TYPE}, "
                "tools array<string>")
 
 
 def load_nested_recipes(t: Tables, feed: DataFrame, tools: DataFrame,
                         recipe_tools: DataFrame) -> dict[str, DataFrame]:
     """New ``recipes``, ``recipe_ingredients`` and ``recipe_tools`` tables, the ``skipped``
-    names and a per-recipe ``summary`` (inserted, repaired or unchanged)."""
-    recipes = t.recipes
+    names and a per-recipe ``summary`` (inserted, repaired or unchanged). Feed rows without a name
+    are not loaded."""
+    recipes, feed = t.recipes, feed.filter(F.col("name").isNotNull())
     by_name = recipes.groupBy("name").agg(F.min("id").alias("recipe_id"))
     # A name given twice in the feed loads once: the first by feed position (``pos`` when the feed
     # has it), else a fixed choice among the copies, so reruns agree.

@@ -245,62 +245,45 @@ def rejected_punches(t: Tables) -> DataFrame:
 # Timesheet review
 # ---------------------------------------------------------------------------------------------
 
-APPROVE_SHIFT, APPROVE_EMPLOYEE, APPROVE_PERIOD, CORRECT = (
-    "approve_shift", "approve_employee", "approve_period", "correct")
+APPROVE_SHIFT, APPROVE_EMPLOYEE, APPROVE_PERIOD, CORRECT = "single", "all_employee", "all_period", "edit"
 REVIEW_ACTION_SCHEMA = (
-    "seq long, action string, timesheet_id long, employee_id long, start date, end date, "
-    "clock_in timestamp, clock_out timestamp, break_mins int, notes string")
+    "id long, mode string, timesheet_id long, employee_id long, start_date date, end_date date, "
+    "clock_in timestamp, clock_out timestamp, break_mins int, notes string, created timestamp")
 
 
 def review_timesheets(t: Tables, actions: DataFrame) -> DataFrame:
-    """The timesheets after an ordered log of reviews.
+    """The timesheets after a log of reviews, taken by ``created`` (those without one last) and id.
 
-    ``approve_shift`` approves one shift by id (open or not). ``approve_employee`` and
-    ``approve_period`` approve the closed shifts clocked in on a day of ``[start, end]``, of one
-    employee or of everyone, judged on the shift as it stands at that point of the log. A
-    ``correct`` replaces clock-in, clock-out, break and notes and clears the approval. Per shift
-    the last applicable action decides the approval.
+    ``single`` approves one shift by id (open or not). ``all_employee`` and ``all_period`` approve
+    the closed shifts clocked in on a day from ``start_date`` to ``end_date``, of one employee or of
+    everyone, judged on the shift as it stands at that point of the log. An ``edit`` replaces
+    clock-in, clock-out, break and notes and clears the approval.
 
-    Period approvals are matched by an equi-join on the clock-in date: each approval is expanded
-    into the days of its period (a bounded number per approval), so no range or cross join runs.
+    As an edit clears the approval, only a shift's last edit and the approvals after it matter. So
+    each kind of approval is first reduced to the latest one for a shift, an employee's day or a day,
+    and every shift then meets at most one row of each.
     """
-    ts = t.timesheets
-    corr = actions.filter(F.col("action") == CORRECT).select(
-        F.col("timesheet_id").alias("id"), "seq", "clock_in", "clock_out",
-        F.coalesce("break_mins", F.lit(0)).alias("break_mins"),
-        F.coalesce("notes", F.lit("")).alias("notes"))
-    # Versions of each shift: the stored row (from the start) and each correction (from its seq).
-    base = ts.select("id", "employee_id", F.lit(None).cast("long").alias("seq"), "clock_in",
-                     "clock_out", "break_mins", "notes")
-    versions = base.unionByName(corr.join(ts.select("id", "employee_id"), "id"))
-    w = Window.partitionBy("id").orderBy(F.col("seq").asc_nulls_first())
-    versions = (versions.withColumn("_from", F.coalesce("seq", F.lit(-(2 ** 62))))
-                .withColumn("_to", F.coalesce(F.lead("seq").over(w), F.lit(2 ** 62)))
-                .withColumn("_day", utc_date("clock_in")))
-    periods = actions.filter(F.col("action").isin(APPROVE_EMPLOYEE, APPROVE_PERIOD)).select(
-        "seq", "action", F.col("employee_id").alias("_emp"),
-        F.explode(F.sequence("start", "end")).alias("_day"))
-    hits = (versions.filter(F.col("clock_out").isNotNull()).join(periods.withColumnRenamed(
-        "seq", "_aseq"), "_day")
-            .filter((F.col("_aseq") > F.col("_from")) & (F.col("_aseq") < F.col("_to"))
-                    & ((F.col("action") == APPROVE_PERIOD) | (F.col("_emp") == F.col("employee_id"))))
-            .select("id", F.col("_aseq").alias("seq")))
-    singles = actions.filter(F.col("action") == APPROVE_SHIFT).select(
-        F.col("timesheet_id").alias("id"), "seq")
-    decisions = (hits.withColumn("_approve", F.lit(True))
-                 .unionByName(singles.withColumn("_approve", F.lit(True)))
-                 .unionByName(corr.select("id", "seq", F.lit(False).alias("_approve"))))
-    last = decisions.groupBy("id").agg(F.max_by("_approve", "seq").alias("_approved"))
-    latest_fix = corr.groupBy("id").agg(F.max_by(F.struct("clock_in", "clock_out", "break_mins",
-                                                          "notes"), "seq").alias("_fix"))
-    out = ts.join(last, "id", "left").join(latest_fix, "id", "left")
-    fixed = F.col("_fix").isNotNull()
-    cols = []
-    for c in ts.columns:
-        if c in ("clock_in", "clock_out", "break_mins", "notes"):
-            cols.append(F.when(fixed, F.col(f"_fix.{c}")).otherwise(F.col(c)).alias(c))
-        elif c == "approved":
-            cols.append(F.coalesce(F.col("_approved"), F.col("approved")).alias(c))
-        else:
-            cols.append(F.col(c))
-    return out.select(*cols)
+    actions = actions.withColumn("at", F.struct(F.col("created").isNull().alias("undated"), "created", "id"))
+    fixes = actions.filter(F.col("mode") == CORRECT).groupBy(F.col("timesheet_id").alias("id")).agg(
+        F.max("at").alias("_fixed_at"), F.max_by(F.struct(
+            "clock_in", "clock_out", F.coalesce("break_mins", F.lit(0)).alias("break_mins"),
+            F.coalesce("notes", F.lit("")).alias("notes")), "at").alias("_fix"))
+    edited = F.col("_fixed_at").isNotNull()
+    ts = t.timesheets.join(fixes, "id", "left")
+    for c in ("clock_in", "clock_out", "break_mins", "notes"):
+        ts = ts.withColumn(c, F.when(edited, F.col(f"_fix.{c}")).otherwise(F.col(c)))
+
+    days = actions.filter(F.col("mode").isin(APPROVE_EMPLOYEE, APPROVE_PERIOD) & (F.col("start_date") <= F.col("end_date"))) \
+        .select("mode", "employee_id", "at", F.explode(F.sequence("start_date", "end_date")).alias("_day"))
+    by_shift = actions.filter(F.col("mode") == APPROVE_SHIFT).groupBy(F.col("timesheet_id").alias("id")).agg(
+        F.max("at").alias("_by_shift"))
+    by_employee = days.filter(F.col("mode") == APPROVE_EMPLOYEE).groupBy("employee_id", "_day").agg(
+        F.max("at").alias("_by_employee"))
+    by_day = days.filter(F.col("mode") == APPROVE_PERIOD).groupBy("_day").agg(F.max("at").alias("_by_day"))
+    closed_on = F.when(F.col("clock_out").isNotNull(), utc_date("clock_in"))
+    ts = (ts.withColumn("_day", closed_on).join(by_shift, "id", "left")
+          .join(by_employee, ["employee_id", "_day"], "left").join(by_day, "_day", "left"))
+    approval = F.greatest("_by_shift", "_by_employee", "_by_day")
+    approved = (F.when(approval.isNotNull() & (~edited | (approval > F.col("_fixed_at"))), F.lit(True))
+                .when(edited, F.lit(False)).otherwise(F.col("approved")))
+    return ts.withColumn("approved", approved).select(*t.timesheets.columns)

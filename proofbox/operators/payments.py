@@ -84,7 +84,10 @@ def ledger_checks(t: Tables) -> tuple[DataFrame, DataFrame]:
 
 def clean_ledger(t: Tables) -> DataFrame:
     """The kept ledger rows: signed amount unchanged, method NULL as '', payment or refund."""
-    kept, _ = ledger_checks(t)
+    return _ledger_rows(ledger_checks(t)[0])
+
+
+def _ledger_rows(kept: DataFrame) -> DataFrame:
     return kept.select(
         "id", "order_id", "amount", F.coalesce(F.col("method"), F.lit("")).alias("method"),
         "payment_ref", "notes", "created",
@@ -96,6 +99,21 @@ def rejected_ledger_rows(t: Tables) -> DataFrame:
     return rejected
 
 
+def new_ledger_rows(t: Tables, ledger: DataFrame, rejects: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(rows to add to ``ledger``, rows to add to ``rejects``) for the receipts in neither of them.
+
+    A receipt whose payment reference the ledger already holds is a ``duplicate_ref``, whatever its
+    id. Rejected receipts are not looked at again.
+    """
+    seen = ledger.select("id").unionByName(rejects.select("id"))
+    kept, rejected = ledger_checks(t.replace(receipts=t.receipts.join(seen, "id", "left_anti").select(*t.receipts.columns)))
+    posted = ledger.filter(has_text("payment_ref")).select("payment_ref").distinct()
+    with_ref, columns = kept.filter(has_text("payment_ref")), kept.columns
+    new = with_ref.join(posted, "payment_ref", "left_anti").select(*columns)
+    repeats = with_ref.join(posted, "payment_ref", "left_semi").select(*columns, F.lit("duplicate_ref").alias("reason"))
+    return _ledger_rows(kept.filter(~has_text("payment_ref")).unionByName(new)), rejected.unionByName(repeats)
+
+
 def payment_summary(t: Tables) -> DataFrame:
     """Per order: paid, refunded, net refundable amount and number of ledger rows."""
     led = clean_ledger(t).groupBy("order_id").agg(

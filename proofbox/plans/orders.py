@@ -10,7 +10,7 @@ from proofbox.operators import orders as oo
 from proofbox.operators import payments as pay
 from proofbox.plans import REPORT_AS_OF
 from proofbox.session import new_work_dir
-from proofbox.sources.snapshots import write_tables
+from proofbox.sources.snapshots import numbered_folders, write_tables
 from proofbox.sources.tables import load_tables, read_records, status_events, table_path
 
 
@@ -18,12 +18,22 @@ def order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return pay.order_totals(load_tables(spark, data_dir))
 
 
-def payment_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the clean ledger and the rejected receipts as one snapshot; returns the ledger."""
+def payment_ledger(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Add the receipts that are not in the ledger of ``folder`` yet; returns the whole ledger.
+
+    Each run writes only its new ledger rows and rejects, as one snapshot; the ledger is what all
+    complete runs wrote. Without a folder a new ledger is started.
+    """
     t = load_tables(spark, data_dir)
-    folder = new_work_dir(spark, "payment-ledger")
-    write_tables(spark, {"ledger": pay.clean_ledger(t), "rejects": pay.rejected_ledger_rows(t)}, folder)
-    return spark.read.parquet(f"{folder}/ledger.parquet")
+    folder = folder or new_work_dir(spark, "payment-ledger")
+    runs, new_run = numbered_folders(spark, folder)
+    if runs:
+        ledger, rejects = (spark.read.parquet(*(f"{run}/{name}.parquet" for run in runs)) for name in ("ledger", "rejects"))
+        rows, rejected = pay.new_ledger_rows(t, ledger, rejects)
+    else:
+        rows, rejected = pay.clean_ledger(t), pay.rejected_ledger_rows(t)
+    write_tables(spark, {"ledger": rows, "rejects": rejected}, new_run)
+    return spark.read.parquet(*(f"{run}/ledger.parquet" for run in [*runs, new_run]))
 
 
 def payment_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from proofbox.operators import activity as act
 from proofbox.operators import labour as lab
 from proofbox.plans import PAYROLL_END, REPORT_AS_OF
-from proofbox.sources.tables import load_tables
+from proofbox.sources.tables import load_tables, read_records
 
 
 def timesheet_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,6 +23,12 @@ def labour_cost(spark: SparkSession, data_dir: str, as_of: str = REPORT_AS_OF) -
     return lab.labour_cost(load_tables(spark, data_dir), as_of)
 
 
+def review_timesheets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The timesheets after all review actions in the inbox."""
+    return lab.review_timesheets(load_tables(spark, data_dir),
+                                 read_records(spark, data_dir, "inbox", "timesheet_actions"))
+
+
 def staff_presence(spark: SparkSession, data_dir: str) -> DataFrame:
     return lab.staff_presence(load_tables(spark, data_dir))
 

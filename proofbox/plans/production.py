@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from proofbox.operators import catalog
 from proofbox.operators import production as op
 from proofbox.plans import REPORT_AS_OF
+from proofbox.session import new_work_dir
+from proofbox.sources.snapshots import write_tables
 from proofbox.sources.tables import load_tables, read_records
 
 
@@ -69,3 +73,17 @@ def tool_catalog(spark: SparkSession, data_dir: str, q: str | None = "pan", cate
 def tool_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The choices of the catalogue's category filter."""
     return op.tool_catalog(read_records(spark, data_dir, "shop_lists", "tools"))[1]
+
+
+def load_nested_recipes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the recipe feed of the inbox into a snapshot of the catalogue; returns what was done to
+    each recipe."""
+    feed = read_records(spark, data_dir, "inbox", "recipe_feed").select(
+        F.col("id").alias("pos"), "name", "category", F.lit("").alias("description"), "servings", "prep_mins", "bake_mins",
+        "base_price", F.col("ingredients").cast(catalog.INGREDIENTS_TYPE).alias("ingredients"), "tools")
+    tools, links = (read_records(spark, data_dir, "shop_lists", kind) for kind in ("tools", "recipe_tools"))
+    loaded = catalog.load_nested_recipes(load_tables(spark, data_dir), feed, tools,
+                                         links.select("id", "recipe_id", "tool_id", "notes"))
+    folder = new_work_dir(spark, "recipe-feed")
+    write_tables(spark, loaded, folder)
+    return spark.read.parquet(f"{folder}/summary.parquet")

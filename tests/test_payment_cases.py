@@ -3,7 +3,8 @@
 from decimal import Decimal
 
 from proofbox.operators import payments as pay
-from tests.builders import tables
+from proofbox.plans import orders as plans
+from tests.builders import frame, tables
 
 
 def _order(i, **kw):
@@ -79,3 +80,20 @@ def test_billing_run_drops_non_positive_charges(spark):
     t = _settle_tables(spark)
     rows = {(r.order_id, r.mode): r.cents for r in pay.billing_run(t).collect()}
     assert rows == {(1, "balance"): 2001, (1, "deposit"): 5000}
+
+
+def test_a_ledger_grows_by_new_receipts_only(spark, tmp_path):
+    # Made-up receipts: the second delivery repeats the first and adds a new payment, a repeated reference
+    # under a lower id, and a payment without a reference.
+    orders = [{"id": 1, "order_number": "A-1", "customer_name": "Ann"}]
+    row = lambda i, ref, order=1: {"id": i, "order_id": order, "amount": "5", "payment_ref": ref}
+    first = [row(10, "p1"), row(11, "p1"), row(12, ""), row(13, "p2", 9)]
+    ledger = str(tmp_path / "ledger")
+    for run, (receipts, ids) in enumerate([(first, [10, 12]), (first, [10, 12]),
+                                           (first + [row(5, "p1"), row(14, "p3"), row(15, None)], [10, 12, 14, 15])]):
+        data = str(tmp_path / f"data-{run}")
+        frame(spark, "bake_orders", orders).write.parquet(f"{data}/bake_orders.parquet")
+        frame(spark, "receipts", receipts).write.parquet(f"{data}/receipts.parquet")
+        assert sorted(r.id for r in plans.payment_ledger(spark, data, ledger).collect()) == ids
+    rejects = spark.read.parquet(f"{ledger}/run-*/rejects.parquet").collect()
+    assert sorted((r.id, r.reason) for r in rejects) == [(5, "duplicate_ref"), (11, "duplicate_ref"), (13, "unknown_order")]
