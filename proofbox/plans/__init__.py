@@ -8,3 +8,5 @@ new snapshots under the session's checkpoint folder and return a summary.
 REPORT_AS_OF = "2025-06-30 18:00:00"
 # The payroll period end used when none is given.
 PAYROLL_END = "2025-06-29"
+# The first Monday of the four weeks that the demand forecast covers.
+FORECAST_START = "2025-06-02"

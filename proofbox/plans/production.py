@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from proofbox.operators import catalog
+from proofbox.operators import catalog, forecast, reservations
 from proofbox.operators import production as op
-from proofbox.plans import REPORT_AS_OF
+from proofbox.plans import FORECAST_START, REPORT_AS_OF
 from proofbox.session import new_work_dir
 from proofbox.sources.snapshots import write_tables
 from proofbox.sources.tables import load_tables, read_records
@@ -23,6 +23,14 @@ def daily_ingredient_demand(spark: SparkSession, data_dir: str,
     return op.daily_ingredient_demand(load_tables(spark, data_dir), as_of)
 
 
+def reserve_stock(spark: SparkSession, data_dir: str, as_of: str = REPORT_AS_OF) -> DataFrame:
+    return reservations.reserve_stock(load_tables(spark, data_dir), as_of)
+
+
+def forecast_demand(spark: SparkSession, data_dir: str, start: str = FORECAST_START) -> DataFrame:
+    return forecast.forecast_demand(load_tables(spark, data_dir), start)
+
+
 def prep_sheet(spark: SparkSession, data_dir: str, as_of: str = REPORT_AS_OF,
                days: int = 3) -> DataFrame:
     return op.prep_sheet(load_tables(spark, data_dir), as_of, days)
