@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from proofbox.functions.clock import Clock
@@ -93,15 +93,19 @@ def status_messages(events: DataFrame, orders: DataFrame,
     for status, text in CUSTOMER_SUBJECTS.items():
         subject = F.when(F.col("status") == status, F.lit(text.format(business=business))) \
             .otherwise(subject)
-    customer = ev.filter(F.col("status").isin(*CUSTOMER_SUBJECTS) & F.col("email").isNotNull()) \
-        .select("event_id", "order_id", F.lit("customer").alias("channel"),
-                F.col("email").alias("recipient"), subject.alias("subject"), "status", "ts")
-    ops = ev.filter(F.col("status").isin(*OPERATIONS_STATUSES)).select(
-        "event_id", "order_id", F.lit("operations").alias("channel"),
-        F.lit(None).cast("string").alias("recipient"),
-        F.concat_ws(" ", F.lit("Now"), F.col("status"), F.lit("-"), F.col("order_number"), F.lit("for"),
-                    F.col("customer_name")).alias("subject"), "status", "ts")
-    return customer.unionByName(ops)
+    operations = F.concat_ws(" ", F.lit("Now"), F.col("status"), F.lit("-"), F.col("order_number"), F.lit("for"),
+                             F.col("customer_name"))
+
+    def message(channel: str, recipient: Column, text: Column) -> Column:
+        return F.struct(F.lit(channel).alias("channel"), recipient.alias("recipient"), text.alias("subject"))
+
+    # Both messages come from one row, so that a stream is read and its repeats are dropped only once.
+    messages = F.array_compact(F.array(
+        F.when(F.col("status").isin(*CUSTOMER_SUBJECTS) & F.col("email").isNotNull(),
+               message("customer", F.col("email"), subject)),
+        F.when(F.col("status").isin(*OPERATIONS_STATUSES),
+               message("operations", F.lit(None).cast("string"), operations))))
+    return ev.select("event_id", "order_id", F.inline(messages), "status", "ts")
 
 
 def create_orders(t: Tables, requests: DataFrame, as_of: str | dt.datetime, tz: str = "UTC",
