@@ -10,6 +10,7 @@ reduced to their distinct keys, which are what the big table is joined against.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -74,14 +75,38 @@ def _row_rules(table: str) -> list[tuple[str, Column]]:
     return rules
 
 
+# Rows that one task sorts or counts by key, and keys of a parent table that each task gets whole.
+ROWS_PER_TASK = 1_000_000
+
+
+def _row_counts(t: Tables) -> dict[str, int]:
+    tables = [getattr(t, name).select(F.lit(name).alias("name")) for name in SCHEMAS]
+    counted = reduce(DataFrame.unionByName, tables).groupBy("name").count().collect()
+    return dict.fromkeys(SCHEMAS, 0) | {row["name"]: row["count"] for row in counted}
+
+
+def _tasks(rows: int) -> int:
+    return -(-rows // ROWS_PER_TASK) or 1
+
+
+def _orphans(child: DataFrame, ids: DataFrame, column: str, child_rows: int, parent_rows: int) -> DataFrame:
+    """The rows of ``child`` whose ``column`` is not among the parent's ``ids``."""
+    if parent_rows <= ROWS_PER_TASK:
+        return child.join(F.broadcast(ids), column, "left_anti")
+    tasks = _tasks(child_rows + parent_rows)
+    return child.repartition(tasks, column).join(ids.repartition(tasks, column), column, "left_anti")
+
+
 def check_constraints(t: Tables) -> DataFrame:
     """One row per distinct (table, row id, broken rule).
 
     Row-level rules of a table are evaluated in one pass (an array of the rules each row breaks,
-    exploded); key uniqueness is an aggregation on the key; foreign keys are anti joins of the
-    child's distinct non-null keys against the parent's ids.
+    exploded); key uniqueness is an aggregation on the key; foreign keys are anti joins against the
+    parent's ids. Keys are dealt out by number of rows: ids compress so well that tasks of an even
+    size in bytes would hold tens of millions of them.
     """
     parts: list[DataFrame] = []
+    rows = _row_counts(t)
     for table in SCHEMAS:
         df = getattr(t, table)
         rules = _row_rules(table)
@@ -91,20 +116,16 @@ def check_constraints(t: Tables) -> DataFrame:
                                .alias("row_id"), F.explode(broken).alias("rule")))
         for key in ("id",) + UNIQUE_KEYS.get(table, ()):
             # Every stored row counts, so an id stored twice is reported even for exact copies.
-            shared = (df.filter(F.col(key).isNotNull()).groupBy(key)
-                      .agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") >= 2).select(key))
-            parts.append(_violations(df.join(shared, key, "left_semi"), table, F.lit(True),
-                                     "unique"))
+            keyed = df.select(*dict.fromkeys(("id", key))).filter(F.col(key).isNotNull()).repartition(_tasks(rows[table]), key)
+            shared = keyed.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") >= 2).select(key)
+            parts.append(_violations(shared if key == "id" else keyed.join(shared, key, "left_semi"), table,
+                                     F.lit(True), "unique"))
     for (table, column), parent in FOREIGN_KEYS.items():
-        child = getattr(t, table).filter(F.col(column).isNotNull())
+        child = getattr(t, table).select("id", column).filter(F.col(column).isNotNull())
         ids = getattr(t, parent).select(F.col("id").alias(column))
-        missing = child.select(column).distinct().join(ids, column, "left_anti")
-        parts.append(_violations(child.join(missing, column, "left_semi"), table, F.lit(True),
+        parts.append(_violations(_orphans(child, ids, column, rows[table], rows[parent]), table, F.lit(True),
                                  "foreign_key"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.distinct()
+    return reduce(DataFrame.unionByName, parts).distinct()
 
 
 def _default_column(field: T.StructField, value: object) -> Column:

@@ -1,3 +1,5 @@
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -176,3 +178,12 @@ def test_apply_changes_matches_a_loop(spark, seed):
     changes = spark.createDataFrame(log, mt.change_log_schema(SCHEMAS["employees"]))
     got = {r.id: (r.name, r.role, r.active) for r in mt.apply_changes(snap, changes, defaults).collect()}
     assert got == {k: (v["name"], v["role"], v["active"]) for k, v in expected.items()}
+
+
+def test_constraint_keys_are_dealt_out_by_rows(spark, sf001, monkeypatch):
+    monkeypatch.setattr(mt, "ROWS_PER_TASK", 1000)
+    found = plans.check_constraints(spark, sf001)
+    assert assert_same(found, duck(sf001), reference_sql("check_constraints")) > 0
+    lines = load_tables(spark, sf001).order_items.count()
+    tasks = re.findall(r"hashpartitioning\(id#\d+L?, (\d+)\), REPARTITION_BY_NUM", found._jdf.queryExecution().executedPlan().toString())
+    assert str(-(-lines // 1000)) in tasks
