@@ -36,6 +36,8 @@ SLOTS = BANDS * ROWS
 #: Shingles of a block, whose documents are all compared with those of another block. This is about
 #: half a megabyte; only a longer document fills more.
 BLOCK = 1 << 16
+#: Up to so many ids, some 10 MB, are sent to the texts; more are shuffled together with these.
+SENT_IDS = 500_000
 #: Signatures may agree in so many standard deviations less than linked documents do on average.
 #: A pair of similarity 0.8 falls below that about once in a million times.
 SPREAD = 5
@@ -103,6 +105,13 @@ def profiles(docs: DataFrame, shingle: int) -> DataFrame:
     return docs.mapInArrow(run, "doc_id long, n_shingles long, key1 long, key2 long, bands array<long>, sketch binary")
 
 
+def texts_of(nodes: DataFrame, docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose doc_id is a ``node``. Few ids are sent to the texts, so that the texts
+    of all other documents need not be shuffled."""
+    nodes = stored(nodes.select(F.col("node").alias("doc_id")).distinct(), "wanted-texts")
+    return docs.join(nodes.hint("broadcast" if nodes.count() <= SENT_IDS else "shuffle_hash"), "doc_id", "left_semi")
+
+
 def bucket_pairs(rows: DataFrame) -> DataFrame:
     """Candidates (a, b) from (bucket, node): every node with the smallest node of its bucket."""
     first = rows.groupBy("bucket").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
@@ -153,7 +162,7 @@ def blocks(rows: DataFrame, groups: DataFrame, nodes: DataFrame, docs: DataFrame
             sets = shingle_sets(batch.column("text").to_pylist(), shingle)
             yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array([s.tobytes() for s in sets], pa.binary())], names=["node", "shingles"])
 
-    texts = docs.select(F.col("doc_id").alias("node"), "text").join(unsettled.select("node").distinct().hint("shuffle_hash"), "node", "left_semi")
+    texts = texts_of(unsettled, docs).select(F.col("doc_id").alias("node"), "text")
     members = texts.mapInArrow(run, "node long, shingles binary").join(nodes.select("node", "sketch"), "node")
     return (unsettled.join(members, "node").groupBy("bucket", "alone", "block")
             .agg(F.collect_list(F.struct("node", "component", "sketch", "shingles")).alias("members")))
@@ -208,8 +217,7 @@ def _linked(own: np.ndarray, others: list[np.ndarray], percent: int) -> np.ndarr
 
 def confirmed(pairs: DataFrame, docs: DataFrame, shingle: int, percent: int) -> DataFrame:
     """Those of the candidates whose full sets have ``percent`` of their union in common."""
-    nodes = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    texts = stored(docs.join(nodes.hint("shuffle_hash"), "doc_id", "left_semi"), "candidate-texts")
+    texts = stored(texts_of(pairs.select(F.col("a").alias("node")).union(pairs.select("b")), docs), "candidate-texts")
     both = (pairs.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
             .join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
             .select("a", "b", "text_a", "text_b"))

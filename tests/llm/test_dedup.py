@@ -144,3 +144,16 @@ def test_components_of_random_graphs_and_a_long_chain(spark, monkeypatch):
         expected.union(a, b)
     found = components.components(spark.createDataFrame(links, "a long, b long").repartition(7)).collect()
     assert {r.node: r.component for r in found} == {x: expected.find(x) for x in {x for link in links if link[0] != link[1] for x in link}}
+
+
+def test_few_ids_are_sent_to_the_texts(spark, monkeypatch):
+    from proofbox.llm import near_dedup
+    docs = spark.createDataFrame([(i, f"text {i}") for i in range(6)] + [(2, "again"), (None, "no id")], "doc_id long, text string")
+    nodes = spark.createDataFrame([(2,), (2,), (5,)], "node long")
+    found = []
+    for most, join in ((near_dedup.SENT_IDS, "BroadcastHashJoin"), (0, "ShuffledHashJoin")):
+        monkeypatch.setattr(near_dedup, "SENT_IDS", most)
+        texts = near_dedup.texts_of(nodes, docs)
+        assert join in texts._jdf.queryExecution().executedPlan().toString()
+        found.append(sorted(map(tuple, texts.collect())))
+    assert found[0] == found[1] == [(2, "again"), (2, "text 2"), (5, "text 5")]
