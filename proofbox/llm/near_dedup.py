@@ -23,7 +23,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from proofbox.llm.components import UnionFind, components
@@ -112,11 +112,12 @@ def texts_of(nodes: DataFrame, docs: DataFrame) -> DataFrame:
     return docs.join(nodes.hint("broadcast" if nodes.count() <= SENT_IDS else "shuffle_hash"), "doc_id", "left_semi")
 
 
-def bucket_pairs(rows: DataFrame) -> DataFrame:
-    """Candidates (a, b) from (bucket, node): every node with the smallest node of its bucket."""
-    first = rows.groupBy("bucket").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
-    return (rows.join(first, "bucket").where("node <> first")
-            .select(F.col("first").alias("a"), F.col("node").alias("b")).distinct())
+def shared_buckets(nodes: DataFrame) -> DataFrame:
+    """(bucket, node, n_shingles, first) of (node, n_shingles, bands): every bucket that holds several nodes,
+    with the smallest of them. Most buckets hold one, and need not be shuffled again."""
+    rows, bucket = nodes.select("node", "n_shingles", F.explode("bands").alias("bucket")), Window.partitionBy("bucket")
+    return (rows.select("bucket", "node", "n_shingles", F.min("node").over(bucket).alias("first"), F.max("node").over(bucket).alias("last"))
+            .where("first < last").drop("last"))
 
 
 def pairs_across_groups(rows: DataFrame, groups: DataFrame, turn: int) -> DataFrame:
@@ -135,7 +136,7 @@ def pairs_across_groups(rows: DataFrame, groups: DataFrame, turn: int) -> DataFr
             .select(F.least("node", "leader.node").alias("a"), F.greatest("node", "leader.node").alias("b")).distinct())
 
 
-def blocks(rows: DataFrame, groups: DataFrame, nodes: DataFrame, docs: DataFrame, shingle: int) -> DataFrame:
+def blocks(rows: DataFrame, groups: DataFrame, sketches: DataFrame, docs: DataFrame, shingle: int) -> DataFrame:
     """The documents of every bucket of (bucket, node, n_shingles) with several groups, in blocks of about BLOCK
     shingles, with their full sets.
 
@@ -162,8 +163,8 @@ def blocks(rows: DataFrame, groups: DataFrame, nodes: DataFrame, docs: DataFrame
             sets = shingle_sets(batch.column("text").to_pylist(), shingle)
             yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array([s.tobytes() for s in sets], pa.binary())], names=["node", "shingles"])
 
-    texts = texts_of(unsettled, docs).select(F.col("doc_id").alias("node"), "text")
-    members = texts.mapInArrow(run, "node long, shingles binary").join(nodes.select("node", "sketch"), "node")
+    sets = texts_of(unsettled, docs).select(F.col("doc_id").alias("node"), "text").mapInArrow(run, "node long, shingles binary")
+    members = stored(sets.join(texts_of(unsettled, sketches).withColumnRenamed("doc_id", "node"), "node"), "members")
     return (unsettled.join(members, "node").groupBy("bucket", "alone", "block")
             .agg(F.collect_list(F.struct("node", "component", "sketch", "shingles")).alias("members")))
 
@@ -177,7 +178,8 @@ def links_across_groups(packed: DataFrame, percent: int) -> DataFrame:
     def side(df: DataFrame, name: str) -> list[Column]:
         return [df[f"members.{c}"].alias(f"{c}_{name}") for c in ("node", "component", "sketch", "shingles")]
 
-    alone, several = packed.where("alone"), packed.where("not alone").select("bucket", "block", "members")
+    alone = packed.where("alone")
+    several = stored(packed.where("not alone").select("bucket", "block", "members"), "blocks")  # each is read many times
     other = several.select("bucket", F.col("block").alias("block_b"), *side(several, "b"))
     met = several.select("bucket", "block", *side(several, "a")).join(other, "bucket").where(
         "block <= block_b and not (block.whole and block_b.whole and block.component = block_b.component)")
@@ -251,10 +253,9 @@ def mark_near_duplicates(df: DataFrame, doc_id: str = "doc_id", text: str = "tex
     profile = stored(profiles(docs, shingle), "profiles")
     full = profile.where("n_shingles > 0 and doc_id is not null")
     classes = stored(full.groupBy("key1", "key2").agg(F.min("doc_id").alias("node")), "set-classes")
-    nodes = stored(full.withColumnRenamed("doc_id", "node").join(classes, ["key1", "key2", "node"], "left_semi")
-                   .select("node", "n_shingles", "bands", "sketch"), "set-bands")
-    rows = nodes.select("node", "n_shingles", F.explode("bands").alias("bucket"))
-    pairs = stored(bucket_pairs(rows), "candidates")
+    nodes = full.drop("sketch").withColumnRenamed("doc_id", "node").join(classes, ["key1", "key2", "node"], "left_semi")
+    rows = stored(shared_buckets(nodes), "shared-buckets")
+    pairs = stored(rows.where("node <> first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct(), "candidates")
     links = stored(confirmed(pairs, docs, shingle, percent), "confirmed-links")
     groups = stored(components(links), "components")
 
@@ -267,7 +268,7 @@ def mark_near_duplicates(df: DataFrame, doc_id: str = "doc_id", text: str = "tex
         pairs, links = pairs.union(again), links.union(more)
         groups = stored(components(links), "components")
 
-    packed = stored(blocks(rows, groups, nodes, docs, shingle), "blocks")
+    packed = blocks(rows, groups, full.select("doc_id", "sketch"), docs, shingle)
     groups = stored(components(links.union(links_across_groups(packed, percent))), "components")
 
     named = classes.join(groups, "node", "left").select("key1", "key2", F.coalesce("component", "node").alias("component"))

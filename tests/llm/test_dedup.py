@@ -157,3 +157,9 @@ def test_few_ids_are_sent_to_the_texts(spark, monkeypatch):
         assert join in texts._jdf.queryExecution().executedPlan().toString()
         found.append(sorted(map(tuple, texts.collect())))
     assert found[0] == found[1] == [(2, "again"), (2, "text 2"), (5, "text 5")]
+
+
+def test_only_buckets_of_several_documents_go_on(spark):
+    nodes = spark.createDataFrame([(3, 9, [1, 2]), (5, 8, [1, 7]), (4, 7, [2, 1]), (6, 6, [8, 9])], "node long, n_shingles long, bands array<long>")
+    found = sorted(map(tuple, near_dedup.shared_buckets(nodes).select("bucket", "node", "n_shingles", "first").collect()))
+    assert found == [(1, 3, 9, 3), (1, 4, 7, 3), (1, 5, 8, 3), (2, 3, 9, 3), (2, 4, 7, 3)]
