@@ -269,7 +269,8 @@ def mark_near_duplicates(df: DataFrame, doc_id: str = "doc_id", text: str = "tex
         groups = stored(components(links), "components")
 
     packed = blocks(rows, groups, full.select("doc_id", "sketch"), docs, shingle)
-    groups = stored(components(links.union(links_across_groups(packed, percent))), "components")
+    across = stored(links_across_groups(packed, percent), "links-across-groups")  # else a task has two Python workers
+    groups = stored(components(links.union(across)), "components")
 
     named = classes.join(groups, "node", "left").select("key1", "key2", F.coalesce("component", "node").alias("component"))
     return (profile.select("doc_id", "n_shingles", "key1", "key2").join(named, ["key1", "key2"], "left")

@@ -163,3 +163,15 @@ def test_only_buckets_of_several_documents_go_on(spark):
     nodes = spark.createDataFrame([(3, 9, [1, 2]), (5, 8, [1, 7]), (4, 7, [2, 1]), (6, 6, [8, 9])], "node long, n_shingles long, bands array<long>")
     found = sorted(map(tuple, near_dedup.shared_buckets(nodes).select("bucket", "node", "n_shingles", "first").collect()))
     assert found == [(1, 3, 9, 3), (1, 4, 7, 3), (1, 5, 8, 3), (2, 3, 9, 3), (2, 4, 7, 3)]
+
+
+def test_a_task_has_one_python_worker_at_a_time(spark, monkeypatch):
+    plans = []
+
+    def seen(links):
+        plans.append(links._jdf.queryExecution().executedPlan().toString())
+        return components.components(links)
+
+    monkeypatch.setattr(near_dedup, "components", seen)
+    assert near_dedup.mark_near_duplicates(spark.createDataFrame([(1, "a b c"), (2, "A b c")], "doc_id long, text string")).count() == 2
+    assert plans and not any("MapInArrow" in p for p in plans)
