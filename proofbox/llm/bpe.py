@@ -31,6 +31,7 @@ from proofbox.llm.text import ids_by_word, split_words, text_slices
 LONG = 256
 _NEVER = np.int32(1 << 30)
 _PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
+_PIECES_OF_LINES = regex.compile(_PIECES.pattern + r"|\n")
 
 
 def byte_symbols() -> list[str]:
@@ -168,12 +169,18 @@ class WordEncoder:
         return out
 
     def learn(self, words: list[str]) -> None:
-        split = {w: self._pieces(w) for w in words}
-        pieces = list({p for own in split.values() for p in own if isinstance(p, str)})
+        """Words without special tokens are split together, as the lines of one text."""
+        plain, others = [w for w in words if "<|" not in w], [w for w in words if "<|" in w]
+        split: list[str | int] = _PIECES_OF_LINES.findall(lowered("\n".join([*plain, ""])))
+        for word in others:
+            split += [*self._pieces(word), "\n"]
+        pieces = list({p for p in split if isinstance(p, str)} - {"\n"})
         ids: dict[str | int, bytes] = dict(zip(pieces, self.merge([p.encode() for p in pieces])))
-        ids |= {i: np.array([i], "<u4").tobytes() for i in self.special.values()}
-        for word, own in split.items():
-            self.known[word] = ids[own[0]] if len(own) == 1 else b"".join([ids[p] for p in own])
+        ids |= {i: np.array([i], "<u4").tobytes() for i in self.special.values()} | {"\n": b""}
+        coded = list(map(ids.__getitem__, split))
+        sizes = np.fromiter(map(len, coded), np.int64, len(coded))
+        ends, data = np.cumsum(sizes)[sizes == 0].tolist(), b"".join(coded)  # only a line's end has no ids
+        self.known.update(zip([*plain, *others], map(data.__getitem__, map(slice, [0, *ends], ends))))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text. Only the distinct words of ``texts`` are handled one by one."""

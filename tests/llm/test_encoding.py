@@ -110,3 +110,15 @@ def test_packing_costs_less_than_any_single_length():
     assert cost(packing.LENGTHS) < cost([8192])
     fill = sizes.sum() / packing.pack_block(sizes)[2].sum()
     assert fill > 0.97
+
+
+def test_ordinary_words_are_split_together_and_get_the_same_ids(vocabularies, monkeypatch):
+    from proofbox.llm import bpe
+    words = ["", "It's", "ΟΔΟΣ", "́a", "á", "İx", "12ab", "no\u00a0break", "a\u0085b", "日本語", "x<|endoftext|>Y", "<|", "end"]
+    words_alone, together, one_by_one = bpe.WordEncoder(f"{vocabularies}/word_bpe_49k.json"), bpe.WordEncoder(f"{vocabularies}/word_bpe_49k.json"), []
+    for word in words:
+        words_alone.learn([word])
+    split = bpe.WordEncoder._pieces
+    monkeypatch.setattr(bpe.WordEncoder, "_pieces", lambda self, word: one_by_one.append(word) or split(self, word))
+    together.learn(words)
+    assert together.known == words_alone.known and one_by_one == ["x<|endoftext|>Y", "<|"]
